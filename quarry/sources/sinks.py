@@ -46,18 +46,16 @@ def write_report(df: DataFrame, path: str, order: list, header: bool = True) ->
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite", spread: int = 8) -> str:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> str:
     """Write Parquet partitioned by ``partition_col``.
 
-    Rows are hash-distributed on the partition value plus a small salt, so one
-    huge date is written by ``spread`` tasks instead of one while small dates
-    still land in few files.  With dynamic overwrite only the partitions
-    present in ``df`` are replaced.
+    The REBALANCE hint clusters rows by the partition value so each value is
+    written by few tasks (few files), while adaptive execution splits a value
+    that holds a large share of the rows across several tasks.  With dynamic
+    overwrite only the partitions present in ``df`` are replaced.
     """
-    salted = df.withColumn("_qsalt", F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
     (
-        salted.repartition(partition_col, "_qsalt")
-        .drop("_qsalt")
+        df.hint("rebalance", partition_col)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
