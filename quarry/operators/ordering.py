@@ -24,8 +24,12 @@ def default_partitions(df: DataFrame) -> int:
 def global_index(df: DataFrame, order: list, index_col: str = "idx", partitions: int | None = None) -> DataFrame:
     """Add a 0-based position of each row in ``order`` (which must be total).
 
-    One range shuffle sorts the data; a one-row-per-partition count table,
-    broadcast, supplies offsets.  No task ever holds more than one range.
+    One range shuffle sorts the data and each partition numbers its rows.  The
+    sorted partitions are checkpointed to the shared checkpoint folder, so the
+    per-partition counts and the rows come from the same materialized split
+    (a recomputed range shuffle could sample different bounds), and a lost
+    executor never forces the shuffle to be redone.  A one-row-per-partition
+    table of offsets, bounded by the partition count, is broadcast.
     """
     n_parts = partitions or default_partitions(df)
     ordered = (
@@ -36,6 +40,7 @@ def global_index(df: DataFrame, order: list, index_col: str = "idx", partitions:
             "_qlocal",
             F.monotonically_increasing_id() - F.shiftleft(F.col("_qpid").cast("long"), _LOCAL_BITS),
         )
+        .checkpoint(eager=True)
     )
     counts = ordered.groupBy("_qpid").agg(F.count(F.lit(1)).alias("_qn"))
     offsets = counts.select(
