@@ -77,3 +77,17 @@ def compose_text(df: DataFrame) -> DataFrame:
         F.trim(F.col("date")),
     )
     return present.select("title_id", _newlines_to_spaces(text).alias("text"))
+
+
+def normalize_tags(df: DataFrame, col: str) -> DataFrame:
+    """Replace ``col`` by a list of tags: a scalar becomes a one-element list, nested
+    lists are flattened, NULL elements are dropped and NULL becomes an empty list."""
+    from pyspark.sql import types as T
+
+    dtype = df.schema[col].dataType
+    c = F.col(col)
+    if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.ArrayType):
+        c = F.flatten(F.transform(c, lambda x: F.coalesce(x, F.array().cast(dtype.elementType))))
+    elif not isinstance(dtype, T.ArrayType):
+        c = F.when(c.isNotNull(), F.array(c.cast("string")))
+    return df.withColumn(col, F.coalesce(F.array_compact(c), F.array().cast("array<string>")))

@@ -67,7 +67,7 @@ def shoppers_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "shoppers").dropDuplicates(["id"])
 
 
-def _share(pred: str, table: str) -> str:
+def _share(pred: str) -> str:
     return f"CAST(COUNT(*) FILTER (WHERE {pred}) AS DOUBLE) / NULLIF(COUNT(*), 0)"
 
 
@@ -79,7 +79,7 @@ PRODUCTS_QUALITY_SQL = "\nUNION ALL\n".join(
     ]
     + ["SELECT 'Column', 'id', 'Distinctness', CAST(COUNT(DISTINCT id) AS DOUBLE) / NULLIF(COUNT(id), 0) FROM products"]
     + [
-        f"SELECT 'Column', '{name}', 'Compliance', {_share(pred, 'products')} FROM products"
+        f"SELECT 'Column', '{name}', 'Compliance', {_share(pred)} FROM products"
         for name, pred in [
             ("discount less than 0", "discount < 0"),
             ("discount more than 100", "discount > 100"),
@@ -96,7 +96,7 @@ SHOPPERS_QUALITY_SQL = "\nUNION ALL\n".join(
         for c in ["name", "surname", "second_name", "passport_num", "city"]
     ]
     + [
-        f"SELECT 'Column', '{name}', 'Compliance', {_share(pred, 'shoppers')} FROM shoppers"
+        f"SELECT 'Column', '{name}', 'Compliance', {_share(pred)} FROM shoppers"
         for name, pred in [
             ("age less than 0", "age < 0"),
             ("age great than 100", "age > 100"),
@@ -120,9 +120,3 @@ UNION ALL SELECT 'Column', 'id', 'Uniqueness',
   CAST(COUNT(*) FILTER (WHERE n = 1) AS DOUBLE) / NULLIF(SUM(n), 0)
   FROM (SELECT id, COUNT(*) AS n FROM shoppers WHERE id IS NOT NULL GROUP BY id)
 """
-
-SHOPPERS_DEDUPE_SQL = """
-SELECT DISTINCT ON (id) * FROM shoppers WHERE id IN (SELECT id FROM shoppers GROUP BY id HAVING COUNT(*) = 1)
-UNION ALL
-SELECT id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM shoppers GROUP BY id HAVING COUNT(*) > 1
-"""

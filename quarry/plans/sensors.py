@@ -249,3 +249,14 @@ SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS dt, reading_id, ts, temperatur
 WHERE device_id = (SELECT MIN(device_id) FROM sensor_log)
   AND CAST(make_timestamp(ts * 1000) AS DATE) BETWEEN DATE '2023-03-05' AND DATE '2023-03-20'
 """
+
+
+def station_series(docs: DataFrame, station: str) -> DataFrame:
+    """(time, temp) per item of nested reading documents, from the station's first reading;
+    an item without a reading for the station keeps a NULL temperature.
+
+    ``docs`` has ``items: array<struct<timestamp: string, readings: array<struct<station_id, value>>>>``.
+    """
+    items = docs.select(F.explode("items").alias("item"))
+    first = F.get(F.filter("item.readings", lambda r: r["station_id"] == station), 0)
+    return items.select(F.col("item.timestamp").alias("time"), first["value"].alias("temp"))

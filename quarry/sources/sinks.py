@@ -113,3 +113,16 @@ def refresh_jdbc(df: DataFrame, url: str, table: str, properties: dict | None =
     """Truncate and reload a database table, keeping its definition."""
     df.write.option("truncate", True).jdbc(url=url, table=table, mode="overwrite", properties=properties or {})
     return table
+
+
+def write_daily_csv(df: DataFrame, path: str, dt: str = "dt") -> str:
+    """One CSV partition per date; dates absent from ``df`` are left untouched."""
+    (
+        df.hint("rebalance", dt)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("header", True)
+        .partitionBy(dt)
+        .csv(path)
+    )
+    return path
