@@ -62,7 +62,7 @@ def test_histogram_edges(spark):
     values = [0.0, 1.0, 2.5, 10.0, 10.0, None]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     rows = {r.bin: r for r in histogram(df, "x", 4).collect()}
-    assert [rows[b]["count"] for b in range(1, 5)] == [3, 0, 0, 2]
+    assert [rows[b]["count"] for b in range(1, 5)] == [2, 1, 0, 2]
     assert rows[4].upper == 10.0
     same = spark.createDataFrame([(1.0,), (1.0,)], "x double")
     assert [(r.bin, r["count"]) for r in histogram(same, "x", 3).orderBy("bin").collect()] == [(1, 2), (2, 0), (3, 0)]
