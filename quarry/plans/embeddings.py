@@ -17,7 +17,6 @@ from quarry.sources.tables import load_table
 def valid_vectors(df: DataFrame, id_col: str, vec: str) -> DataFrame:
     """Vectors that are present, non-empty, free of NULLs and of non-zero length, as doubles."""
     v = F.col(vec).cast("array<double>")
-    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
     return df.select(F.col(id_col).alias("id"), v.alias("v")).where(
         F.col("v").isNotNull()
         & (F.size("v") > 0)
