@@ -14,24 +14,30 @@ def as_of_join(facts: DataFrame, snapshots: DataFrame, key: str, fact_time: str,
                suffix: str) -> DataFrame:
     """Attach to each fact the latest snapshot of its key reported on or before the fact time.
 
-    Snapshots become validity intervals [report, next report) with ``lead``;
-    the join is an equi-join on the key with a range condition, so each fact
-    matches at most one interval.
+    Facts and snapshots are unioned and ordered by (key, time, snapshots
+    first); each fact carries forward the last snapshot seen.  The work is
+    linear in rows: no fact is ever paired with every snapshot of its key.
+    Snapshot columns come out prefixed with ``suffix``; facts without an
+    earlier snapshot (or with a NULL key or time) get NULLs.
     """
-    w = Window.partitionBy(key).orderBy(report_time)
-    intervals = snapshots.withColumn("_valid_to", F.lead(report_time).over(w))
-    cols = [c for c in snapshots.columns if c not in (key,)]
-    renamed = intervals.select(
-        F.col(key).alias(f"_{suffix}_key"),
-        *[F.col(c).alias(f"{suffix}_{c}") for c in cols],
-        F.col("_valid_to").alias(f"_{suffix}_to"),
+    cols = [c for c in snapshots.columns if c != key]
+    snap_struct = F.struct(*[F.col(c).alias(f"{suffix}_{c}") for c in cols])
+    fact_struct = F.struct(*[F.col(c) for c in facts.columns])
+    snap_type = snapshots.select(snap_struct.alias("s")).schema["s"].dataType
+    fact_type = facts.select(fact_struct.alias("f")).schema["f"].dataType
+    snap_rows = snapshots.where(F.col(key).isNotNull() & F.col(report_time).isNotNull()).select(
+        F.col(key).alias("_k"), F.col(report_time).alias("_t"), F.lit(0).alias("_kind"),
+        snap_struct.alias("_snap"), F.lit(None).cast(fact_type).alias("_fact"),
     )
-    cond = (
-        (F.col(key) == F.col(f"_{suffix}_key"))
-        & (F.col(f"{suffix}_{report_time}") <= F.col(fact_time))
-        & (F.col(f"_{suffix}_to").isNull() | (F.col(fact_time) < F.col(f"_{suffix}_to")))
+    fact_rows = facts.select(
+        F.col(key).alias("_k"), F.col(fact_time).alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(snap_type).alias("_snap"), fact_struct.alias("_fact"),
+    )
+    upto = Window.partitionBy("_k").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = snap_rows.unionByName(fact_rows).withColumn("_last", F.last("_snap", ignorenulls=True).over(upto))
+    return carried.where(F.col("_kind") == 1).select(
+        "_fact.*", *[F.col(f"_last.{suffix}_{c}").alias(f"{suffix}_{c}") for c in cols]
     )
-    return facts.join(renamed, cond, "left").drop(f"_{suffix}_key", f"_{suffix}_to")
 
 
 def meeting_mart(meetings: DataFrame, dims: dict[str, tuple[DataFrame, str]],
