@@ -79,3 +79,40 @@ def top_k_per_key(df: DataFrame, keys: list, order: list, k: int, rank_col: str
 def rounded_desc(col: str | Column, places: int = 6) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.round(c, places).desc()
+
+
+def carry(df: DataFrame, key: str, order: list[str], value: Column, out: str, forward: bool = True,
+          partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the nearest non-NULL ``value`` strictly before (``forward``) or strictly
+    after each row within its key, in ``order``.
+
+    A window partitioned by the key alone puts a hot key in one task.  Here
+    rows are range-partitioned on (key, order), so a key holding a large share
+    of the rows spreads over many partitions.  Each (key, partition) segment
+    is scanned on its own; a small table with one row per segment supplies the
+    value carried in from earlier segments of the same key.  The staged rows
+    are checkpointed so every branch sees the same split.
+    """
+    n_parts = partitions or default_partitions(df)
+    direction = [F.col(c).asc_nulls_first() if forward else F.col(c).desc_nulls_last() for c in order]
+    staged = (
+        df.withColumn("_cv", value)
+        .repartitionByRange(n_parts, F.col(key).asc_nulls_first(), *direction)
+        .withColumn("_cp", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    in_segment = Window.partitionBy(key, "_cp").orderBy(*direction).rowsBetween(Window.unboundedPreceding, -1)
+    local = staged.withColumn("_local", F.last("_cv", ignorenulls=True).over(in_segment))
+    marker = F.struct(*[F.col(c) for c in order])
+    pick = F.max if forward else F.min
+    segments = staged.groupBy(key, "_cp").agg(
+        pick(F.when(F.col("_cv").isNotNull(), F.struct(marker.alias("o"), F.col("_cv").alias("v")))).alias("_m")
+    )
+    earlier = Window.partitionBy(key).orderBy("_cp").rowsBetween(Window.unboundedPreceding, -1)
+    incoming = segments.select(
+        F.col(key).alias("_ck"), F.col("_cp").alias("_ccp"), F.last(F.col("_m.v"), ignorenulls=True).over(earlier).alias("_prior")
+    )
+    joined = local.join(incoming, F.col(key).eqNullSafe(F.col("_ck")) & (F.col("_cp") == F.col("_ccp")), "left")
+    return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_prior"))).drop(
+        "_cv", "_cp", "_local", "_ck", "_ccp", "_prior"
+    )

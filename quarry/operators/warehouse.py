@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import bounded_broadcast
+from quarry.operators.ordering import bounded_broadcast, carry
 
 
 def as_of_join(facts: DataFrame, snapshots: DataFrame, key: str, fact_time: str, report_time: str,
@@ -15,8 +15,10 @@ def as_of_join(facts: DataFrame, snapshots: DataFrame, key: str, fact_time: str,
     """Attach to each fact the latest snapshot of its key reported on or before the fact time.
 
     Facts and snapshots are unioned and ordered by (key, time, snapshots
-    first); each fact carries forward the last snapshot seen.  The work is
-    linear in rows: no fact is ever paired with every snapshot of its key.
+    first); each fact carries forward the last snapshot seen, with the
+    skew-safe :func:`quarry.operators.ordering.carry`.  The work is linear in
+    rows: no fact is ever paired with every snapshot of its key, and a hot key
+    spreads over many tasks.
     Snapshot columns come out prefixed with ``suffix``; facts without an
     earlier snapshot (or with a NULL key or time) get NULLs.
     """
@@ -33,8 +35,7 @@ def as_of_join(facts: DataFrame, snapshots: DataFrame, key: str, fact_time: str,
         F.col(key).alias("_k"), F.col(fact_time).alias("_t"), F.lit(1).alias("_kind"),
         F.lit(None).cast(snap_type).alias("_snap"), fact_struct.alias("_fact"),
     )
-    upto = Window.partitionBy("_k").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = snap_rows.unionByName(fact_rows).withColumn("_last", F.last("_snap", ignorenulls=True).over(upto))
+    carried = carry(snap_rows.unionByName(fact_rows), "_k", ["_t", "_kind"], F.col("_snap"), "_last")
     return carried.where(F.col("_kind") == 1).select(
         "_fact.*", *[F.col(f"_last.{suffix}_{c}").alias(f"{suffix}_{c}") for c in cols]
     )

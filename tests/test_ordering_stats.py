@@ -83,3 +83,27 @@ def test_box_summary_matches_numpy(spark):
     assert r.n_outliers == len(xs) - len(inside)
     empty = box_summary(spark.createDataFrame([(None,)], "x double"), "x").first()
     assert empty.q1 is None and empty.n_outliers == 0
+
+
+def test_carry_matches_window_with_hot_key(spark):
+    from pyspark.sql import Window
+
+    from quarry.operators.ordering import carry
+
+    rnd = random.Random(11)
+    rows = [("hot" if rnd.random() < 0.7 else rnd.choice(["a", "b", None]), i, rnd.choice([None, None, rnd.randint(0, 9)]))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    fwd = carry(df, "k", ["t"], F.col("v"), "prev_v", partitions=9)
+    bwd = carry(df, "k", ["t"], F.col("v"), "next_v", forward=False, partitions=9)
+    before = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("k").orderBy("t").rowsBetween(1, Window.unboundedFollowing)
+    plain = df.select(
+        "t", F.last("v", ignorenulls=True).over(before).alias("p"), F.first("v", ignorenulls=True).over(after).alias("n")
+    )
+    expected = {r.t: (r.p, r.n) for r in plain.collect()}
+    got_f = {r.t: r.prev_v for r in fwd.collect()}
+    got_b = {r.t: r.next_v for r in bwd.collect()}
+    assert {t: (got_f[t], got_b[t]) for t in expected} == expected
+    split = df.repartitionByRange(9, "k", "t").where(F.col("k") == "hot").select(F.spark_partition_id()).distinct()
+    assert split.count() > 1
