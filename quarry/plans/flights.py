@@ -226,3 +226,35 @@ SELECT a.AIRLINE AS AIRLINE_NAME,
 FROM flights f JOIN airlines a ON f.AIRLINE = a.IATA_CODE
 GROUP BY f.AIRLINE, a.AIRLINE
 """
+
+
+DELAY_CAUSES = ["AIR_SYSTEM_DELAY", "SECURITY_DELAY", "AIRLINE_DELAY", "LATE_AIRCRAFT_DELAY", "WEATHER_DELAY"]
+
+
+def delay_causes(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Per airline: delayed arrivals (15+ minutes) and the minutes attributed to each cause."""
+    per_code = flights.groupBy("AIRLINE").agg(
+        F.count_if(F.col("ARRIVAL_DELAY") >= 15).alias("delayed_arrivals"),
+        *[F.sum(c).cast("long").alias(f"{c.lower()}_minutes") for c in DELAY_CAUSES],
+    )
+    names = bounded_broadcast(
+        airlines.select(F.col("IATA_CODE").alias("AIRLINE"), F.col("AIRLINE").alias("AIRLINE_NAME")), DIMENSION_ROWS
+    )
+    return per_code.join(names, "AIRLINE").select(
+        "AIRLINE_NAME", "delayed_arrivals", *[f"{c.lower()}_minutes" for c in DELAY_CAUSES]
+    )
+
+
+def airline_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay_causes(load_table(spark, data_dir, "flights"), load_table(spark, data_dir, "airlines"))
+
+
+AIRLINE_DELAY_CAUSES_SQL = """
+SELECT a.AIRLINE AS AIRLINE_NAME, COUNT(*) FILTER (WHERE f.ARRIVAL_DELAY >= 15) AS delayed_arrivals,
+       CAST(SUM(f.AIR_SYSTEM_DELAY) AS BIGINT) AS air_system_delay_minutes,
+       CAST(SUM(f.SECURITY_DELAY) AS BIGINT) AS security_delay_minutes,
+       CAST(SUM(f.AIRLINE_DELAY) AS BIGINT) AS airline_delay_minutes,
+       CAST(SUM(f.LATE_AIRCRAFT_DELAY) AS BIGINT) AS late_aircraft_delay_minutes,
+       CAST(SUM(f.WEATHER_DELAY) AS BIGINT) AS weather_delay_minutes
+FROM flights f JOIN airlines a ON f.AIRLINE = a.IATA_CODE GROUP BY f.AIRLINE, a.AIRLINE
+"""

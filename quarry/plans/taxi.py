@@ -304,3 +304,26 @@ g AS (
   FROM pairs GROUP BY col_a, col_b)
 SELECT col_a, col_b, CASE WHEN n >= 2 AND sx * sy > 0 THEN cv / (sx * sy) END AS corr FROM g
 """
+
+
+def zone_hourly_demand(trips: DataFrame) -> DataFrame:
+    """Pickups, mean distance and mean fare per pickup zone, date and hour (as written)."""
+    t = F.col("tpep_pickup_datetime")
+    return trips.where(t.isNotNull()).groupBy(
+        "pulocation_id", F.to_date(t).alias("pickup_date"), F.hour(t).alias("pickup_hour")
+    ).agg(
+        F.count(F.lit(1)).alias("pickups"),
+        F.avg("trip_distance").alias("avg_distance"),
+        F.avg("fare_amount").alias("avg_fare"),
+    )
+
+
+def taxi_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_hourly_demand(read_trips(spark, table_path(data_dir, "trips")))
+
+
+TAXI_ZONE_HOURLY_DEMAND_SQL = """
+SELECT pulocation_id, CAST(tpep_pickup_datetime AS DATE) AS pickup_date, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+       COUNT(*) AS pickups, AVG(trip_distance) AS avg_distance, AVG(fare_amount) AS avg_fare
+FROM trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2, 3
+"""
