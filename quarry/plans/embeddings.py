@@ -6,8 +6,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators.ordering import top_k_per_key
 from quarry.operators.ranking import dense_top_k
@@ -40,6 +42,33 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
+def lsh_buckets(unit: DataFrame, planes: np.ndarray) -> DataFrame:
+    """(id, t, b): the bucket code of each unit vector in each hash table.
+
+    ``planes`` has shape (tables, bits, dim); signs of one matrix product per
+    Arrow batch give the bits, computed inside ``mapInPandas``.
+    """
+    tables, bits, dim = planes.shape
+    flat = planes.reshape(tables * bits, dim).T
+    weights = (1 << np.arange(bits)).astype(np.int64)
+    id_type = unit.schema["id"].dataType
+
+    def sign(batches):
+        for batch in batches:
+            if batch.empty:
+                continue
+            m = np.vstack([np.asarray(v, dtype=np.float64) for v in batch["u"]])
+            codes = ((m @ flat) >= 0).reshape(len(batch), tables, bits).astype(np.int64) @ weights
+            yield pd.DataFrame({
+                "id": np.repeat(batch["id"].to_numpy(), tables),
+                "t": np.tile(np.arange(tables, dtype=np.int32), len(batch)),
+                "b": codes.reshape(-1).astype(np.int64),
+            })
+
+    schema = T.StructType([T.StructField("id", id_type), T.StructField("t", T.IntegerType()), T.StructField("b", T.LongType())])
+    return unit.select("id", "u").mapInPandas(sign, schema)
+
+
 def neighbours_approx(vectors: DataFrame, k: int = 10, tables: int = 16, bucket_size: int = 64, seed: int = 11) -> DataFrame:
     """Approximate k nearest neighbours by cosine.
 
@@ -53,14 +82,7 @@ def neighbours_approx(vectors: DataFrame, k: int = 10, tables: int = 16, bucket_
     bits = max(1, math.ceil(math.log2(max(n / bucket_size, 1.0))))
     planes = np.random.default_rng(seed).standard_normal((tables, bits, dim))
     unit = vectors.select("id", _unit(F.col("v")).alias("u"))
-    sigs = []
-    for t in range(tables):
-        code = F.lit(0)
-        for b in range(bits):
-            plane = F.array(*[F.lit(float(x)) for x in planes[t, b]])
-            code = code + F.when(_dot(F.col("u"), plane) >= 0, F.lit(1 << b)).otherwise(F.lit(0))
-        sigs.append(F.struct(F.lit(t).alias("t"), code.alias("b")))
-    buckets = unit.select("id", F.explode(F.array(*sigs)).alias("s")).select("id", "s.t", "s.b")
+    buckets = lsh_buckets(unit, planes)
     pairs = (
         buckets.alias("x")
         .join(buckets.alias("y"), ["t", "b"])
