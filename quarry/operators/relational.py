@@ -221,3 +221,10 @@ def weekday_lookup(dates: DataFrame, articles: DataFrame, col: str = "dt") -> Da
     return days.join(lookup, "weekday", "left").select(
         col, "weekday", "heading"
     )
+
+
+def hourly_mean(df: DataFrame, time_col: str, value: str, keys: list[str] | None = None) -> DataFrame:
+    """Mean of ``value`` per local hour, keyed by the first 13 characters of a time string
+    ('yyyy-MM-ddTHH'); NULL values are skipped."""
+    hour = F.substring(F.col(time_col).cast("string"), 1, 13).alias("hour")
+    return df.groupBy(*(keys or []), hour).agg(F.avg(value).alias(f"mean_{value}"))

@@ -36,3 +36,14 @@ def test_anchor_model_joins_back(spark):
     df = spark.createDataFrame(rows, "id int, name string, seg string")
     parts = anchor_decompose(df, "id", ["name", "seg"], knots=["seg"])
     assert sorted(map(tuple, anchor_rebuild(parts, "id", ["name", "seg"], ["seg"]).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_hourly_mean_by_time_text(spark):
+    from quarry.operators.relational import hourly_mean
+
+    # Made-up readings for the test.
+    rows = [("2024-03-01T10:05:00+08:00", 20.0), ("2024-03-01T10:55:00+08:00", None), ("2024-03-01T10:59:59+08:00", 22.0),
+            ("2024-03-01T11:00:00+08:00", 25.0)]
+    df = spark.createDataFrame(rows, "timestamp string, temp double")
+    got = sorted(map(tuple, hourly_mean(df, "timestamp", "temp").collect()))
+    assert got == [("2024-03-01T10", 21.0), ("2024-03-01T11", 25.0)]
