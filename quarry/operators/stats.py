@@ -87,53 +87,42 @@ def correlation_matrix(df: DataFrame, cols: list[str], with_n: bool = True) -> D
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bin counts between min and max; the maximum falls in the last bin.
 
-    min and max come from one aggregate joined as a single row; empty bins are
-    filled from a spine of ``bins`` rows.
+    min and max are scalar subqueries of one aggregate; empty bins are filled
+    from a spine of ``bins`` rows; no value gives no rows.
     """
     spark = df.sparkSession
-    x = F.col(col).cast("double")
-    values = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).where(F.col("lo").isNotNull())
-    width = (F.col("hi") - F.col("lo")) / bins
-    binned = values.join(F.broadcast(bounds), how="inner").select(
-        F.when(F.col("hi") == F.col("lo"), F.lit(1))
-        .otherwise(F.least(F.floor((F.col("x") - F.col("lo")) / width) + 1, F.lit(bins)))
-        .cast("int")
-        .alias("bin")
+    values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    bounds = values.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi")).alias("b"))
+    b = bounds.scalar()
+    lo, hi = b["lo"], b["hi"]
+    width = (hi - lo) / bins
+    binned = values.select(
+        F.when(hi == lo, F.lit(1)).otherwise(F.least(F.floor((F.col("x") - lo) / width) + 1, F.lit(bins))).cast("int").alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).join(F.broadcast(bounds), how="inner")
-    return (
-        spine.join(counts, "bin", "left")
-        .select(
-            "bin",
-            (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-            (F.col("lo") + F.col("bin") * width).alias("upper"),
-            F.coalesce(F.col("count"), F.lit(0)).alias("count"),
-        )
+    spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).where(lo.isNotNull())
+    return spine.join(counts, "bin", "left").select(
+        "bin",
+        (lo + (F.col("bin") - 1) * width).alias("lower"),
+        (lo + F.col("bin") * width).alias("upper"),
+        F.coalesce(F.col("count"), F.lit(0)).alias("count"),
     )
 
 
 def _box_from_quartiles(values: DataFrame, quartiles: DataFrame, whisker: float) -> DataFrame:
-    q = quartiles.select(
-        "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr")
-    ).withColumn("lo_f", F.col("q1") - whisker * F.col("iqr")).withColumn("hi_f", F.col("q3") + whisker * F.col("iqr"))
-    joined = values.join(F.broadcast(q), how="inner")
-    stats = joined.agg(
-        F.min(F.when(F.col("x") >= F.col("lo_f"), F.col("x"))).alias("lower_whisker"),
-        F.max(F.when(F.col("x") <= F.col("hi_f"), F.col("x"))).alias("upper_whisker"),
-        F.count_if((F.col("x") < F.col("lo_f")) | (F.col("x") > F.col("hi_f"))).alias("n_outliers"),
-    )
-    return q.join(stats, how="left").select(
-        "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
-        F.coalesce(F.col("n_outliers"), F.lit(0)).cast("long").alias("n_outliers"),
-    )
-
-
-def _empty_box(df: DataFrame) -> DataFrame:
-    return df.sparkSession.createDataFrame(
-        [(None, None, None, None, None, None, 0)],
-        "q1 double, median double, q3 double, iqr double, lower_whisker double, upper_whisker double, n_outliers long",
+    """Whiskers and outliers from quartiles given as a one-row frame (used as scalar subqueries)."""
+    q = quartiles.select(F.struct("q1", "median", "q3").alias("q")).scalar()
+    q1, med, q3 = q["q1"], q["median"], q["q3"]
+    iqr = q3 - q1
+    lo_f, hi_f = q1 - whisker * iqr, q3 + whisker * iqr
+    x = F.col("x")
+    return values.agg(
+        F.min(F.when(x >= lo_f, x)).alias("lower_whisker"),
+        F.max(F.when(x <= hi_f, x)).alias("upper_whisker"),
+        F.count_if((x < lo_f) | (x > hi_f)).cast("long").alias("n_outliers"),
+    ).select(
+        q1.alias("q1"), med.alias("median"), q3.alias("q3"), iqr.alias("iqr"),
+        "lower_whisker", "upper_whisker", "n_outliers",
     )
 
 
@@ -163,11 +152,11 @@ def exact_quantiles(values: DataFrame, probs: list[float], names: list[str]) ->
 
 
 def box_summary(df: DataFrame, col: str, whisker: float = 1.5) -> DataFrame:
-    """Quartiles (exact, interpolated), whiskers and the outlier count."""
+    """Quartiles (exact, interpolated), whiskers and the outlier count; one row, NULLs and
+    zero outliers when there is no value."""
     values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    quartiles = exact_quantiles(values, [0.25, 0.5, 0.75], ["q1", "median", "q3"]).where(F.col("median").isNotNull())
-    out = _box_from_quartiles(values, quartiles, whisker)
-    return out.unionByName(_empty_box(df).join(out.select(F.lit(1).alias("_x")), how="left_anti"))
+    quartiles = exact_quantiles(values, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    return _box_from_quartiles(values, quartiles, whisker)
 
 
 def box_summary_approx(df: DataFrame, col: str, whisker: float = 1.5, accuracy: int = 10_000) -> DataFrame:
@@ -175,9 +164,8 @@ def box_summary_approx(df: DataFrame, col: str, whisker: float = 1.5, accuracy:
     values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
     qs = values.agg(F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy).alias("q")).select(
         F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
-    ).where(F.col("median").isNotNull())
-    out = _box_from_quartiles(values, qs, whisker)
-    return out.unionByName(_empty_box(df).join(out.select(F.lit(1).alias("_x")), how="left_anti"))
+    )
+    return _box_from_quartiles(values, qs, whisker)
 
 
 def hash_fraction(key: Column, seed: int) -> Column:

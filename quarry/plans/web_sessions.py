@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import ml
+from quarry.operators.ordering import bounded_broadcast
 from quarry.session import run_path, stable_path
 from quarry.sources.tables import load_table
 
@@ -32,7 +33,7 @@ def feature_vectors(sessions: DataFrame) -> DataFrame:
     for c in ["user_type", "platform"]:
         idx = ml.category_index(sessions, c)
         n_values = idx.agg(F.count(F.lit(1)).cast("double")).scalar()
-        out = out.join(F.broadcast(idx), c, "left").withColumn(
+        out = out.join(bounded_broadcast(idx), c, "left").withColumn(
             f"{c}_idx", F.coalesce(F.col(f"{c}_idx"), n_values)
         )
     return out.select("session_id", F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"))
