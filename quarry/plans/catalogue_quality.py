@@ -120,3 +120,27 @@ UNION ALL SELECT 'Column', 'id', 'Uniqueness',
   CAST(COUNT(*) FILTER (WHERE n = 1) AS DOUBLE) / NULLIF(SUM(n), 0)
   FROM (SELECT id, COUNT(*) AS n FROM shoppers WHERE id IS NOT NULL GROUP BY id)
 """
+
+SHOPPERS_VERIFICATION_SQL = """
+WITH m AS (
+  SELECT MAX(age) AS max_age, COUNT(*) FILTER (WHERE age < 0) AS neg_age, COUNT(age) AS n_age,
+         COUNT(name) AS n_name, COUNT(surname) AS n_surname, COUNT(second_name) AS n_second, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE sex IS NOT NULL AND sex NOT IN ('male', 'female')) AS bad_sex,
+         (SELECT COUNT(*) FROM (SELECT id FROM shoppers WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)) AS repeated_ids
+  FROM shoppers),
+c AS (
+  SELECT 'Users Age Check' AS "check", 'Warning' AS check_level, 'hasMax(age)' AS "constraint", COALESCE(max_age <= 100, FALSE) AS ok, 'Maximum of age is above 100' AS msg FROM m
+  UNION ALL SELECT 'Users Age Check', 'Warning', 'isNonNegative(age)', n > 0 AND neg_age = 0, 'age has negative values' FROM m
+  UNION ALL SELECT 'Users Age Check', 'Warning', 'isComplete(age)', n > 0 AND n_age = n, 'age has NULL values' FROM m
+  UNION ALL SELECT 'Users FIO Check', 'Warning', 'isComplete(name)', n > 0 AND n_name = n, 'name has NULL values' FROM m
+  UNION ALL SELECT 'Users FIO Check', 'Warning', 'isComplete(surname)', n > 0 AND n_surname = n, 'surname has NULL values' FROM m
+  UNION ALL SELECT 'Users FIO Check', 'Warning', 'isComplete(second_name)', n > 0 AND n_second = n, 'second_name has NULL values' FROM m
+  UNION ALL SELECT 'Users Sex Check', 'Warning', 'isContainedIn(sex)', n > 0 AND bad_sex = 0, 'sex has values outside male,female' FROM m
+  UNION ALL SELECT 'Users Dataset Check', 'Error', 'hasSize', n >= 20000, 'Size is below 20000' FROM m
+  UNION ALL SELECT 'Users Dataset Check', 'Error', 'isUnique(id)', repeated_ids = 0, 'id has repeated values' FROM m)
+SELECT "check", check_level,
+       CASE WHEN bool_and(ok) OVER (PARTITION BY "check") THEN 'Success' ELSE check_level END AS check_status,
+       "constraint", CASE WHEN ok THEN 'Success' ELSE 'Failure' END AS constraint_status,
+       CASE WHEN ok THEN '' ELSE msg END AS constraint_message
+FROM c
+"""
