@@ -39,3 +39,32 @@ def test_rolling_window_is_partitioned(spark, sf_dir):
     plan = plan_text(df)
     rolling = [line for line in plan.splitlines() if "Window [" in line and "min(temperature" in line]
     assert rolling and "windowspecdefinition(_blk" in rolling[0]
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+
+
+def test_core_jobs_stay_in_the_jvm(spark, sf_dir):
+    from quarry.operators.cdc import apply_feed
+    from quarry.operators.quality import dq_report
+    from quarry.operators.similarity import tfidf
+    from quarry.plans.catalogue_quality import PRODUCT_METRICS
+
+    plans = [
+        apply_feed(load_table(spark, sf_dir, "person_feed")),
+        dq_report(load_table(spark, sf_dir, "products"), PRODUCT_METRICS),
+        tfidf(load_table(spark, sf_dir, "titles"), "title_id", "description"),
+        sensors.hourly_means(load_table(spark, sf_dir, "sensor_log")),
+        taxi.measure_correlations(taxi.read_trips(spark, f"{sf_dir}/trips.parquet")),
+    ]
+    for df in plans:
+        plan = plan_text(df)
+        assert not any(node in plan for node in PYTHON_NODES), plan[:500]
+
+
+def test_quality_report_is_one_scan(spark, sf_dir):
+    from quarry.operators.quality import dq_report
+    from quarry.plans.catalogue_quality import PRODUCT_METRICS
+
+    plan = plan_text(dq_report(load_table(spark, sf_dir, "products"), PRODUCT_METRICS))
+    assert plan.count("FileScan parquet") == 1
