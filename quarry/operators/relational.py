@@ -208,8 +208,8 @@ def top_by_array_size(df: DataFrame, array_col: str, k: int, cols: list[str], id
 
 def zip_by_position(left: DataFrame, right: DataFrame, left_order: list[str], right_order: list[str]) -> DataFrame:
     """Pair the i-th row of each side (0-based, each in its order) up to the shorter side."""
-    a = global_index(left.select(*left_order), [F.col(c) for c in left_order], "pos")
-    b = global_index(right.select(*right_order), [F.col(c) for c in right_order], "pos")
+    a = global_index(left.select(*left_order), list(left_order), "pos")
+    b = global_index(right.select(*right_order), list(right_order), "pos")
     return a.join(b, "pos").select("pos", *left_order, *right_order)
 
 

@@ -132,7 +132,7 @@ def exact_quantiles(values: DataFrame, probs: list[float], names: list[str]) ->
     Only the two neighbouring ranks of each quantile are kept after the
     ordering, so the final aggregate touches at most 2 * len(probs) rows.
     """
-    indexed = global_index(values, [F.col("x")], "pos")
+    indexed = global_index(values, ["x"], "pos")
     n = values.agg(F.count(F.lit(1))).scalar()
     picks = []
     for p, name in zip(probs, names):
@@ -190,7 +190,7 @@ def rolling_extrema(df: DataFrame, order: list[str], cols: list[str], following:
     """
     assert block >= following
     keep = keep or order
-    indexed = global_index(df.select(*set(keep + order + cols)), [F.col(c) for c in order], "_pos")
+    indexed = global_index(df.select(*dict.fromkeys(keep + order + cols)), list(order), "_pos")
     own = indexed.withColumn("_blk", F.floor(F.col("_pos") / block)).withColumn("_copy", F.lit(False))
     halo = (
         indexed.where(F.pmod(F.col("_pos"), F.lit(block)) < following)

@@ -15,7 +15,7 @@ def test_global_index_is_dense_and_ordered(spark):
     rnd = random.Random(3)
     rows = [(rnd.randint(0, 50), i) for i in range(500)]
     df = spark.createDataFrame(rows, "k int, id int")
-    got = {r["id"]: r["idx"] for r in global_index(df, [F.col("k"), F.col("id")], "idx", partitions=7).collect()}
+    got = {r["id"]: r["idx"] for r in global_index(df, ["k", "id"], "idx", partitions=7).collect()}
     expected = {id_: i for i, (_, id_) in enumerate(sorted(rows))}
     assert got == expected
 
