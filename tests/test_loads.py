@@ -55,3 +55,15 @@ def test_report_is_one_sorted_file(spark):
     lines = open(files[0]).read().splitlines()[1:]
     keys = [tuple(map(int, line.split(","))) for line in lines]
     assert keys == sorted(keys) and len(keys) == 200
+
+
+def test_number_series_columns(spark):
+    from quarry.sources.files import number_series
+
+    rows = number_series(spark, 50, seed=3).collect()
+    assert sorted(r.ascending for r in rows) == list(range(50))
+    assert all(r.offset == r.ascending + 1 and r.reversed == 49 - r.ascending for r in rows)
+    shuffled = [r.shuffled for r in sorted(rows, key=lambda r: r.ascending)]
+    assert sorted(shuffled) == list(range(50)) and shuffled != list(range(50))
+    again = [r.shuffled for r in sorted(number_series(spark, 50, seed=3).collect(), key=lambda r: r.ascending)]
+    assert again == shuffled
