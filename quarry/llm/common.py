@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +55,18 @@ def labelled_sample(labels: DataFrame, key: str, label: str, max_rows: int) -> D
         known.groupBy(F.col(key).alias("_key")).agg(F.min(label).cast("int").alias("_label"))
         .orderBy(F.xxhash64("_key"), "_key").limit(max_rows)
     )
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The batches of a partition sorted by ``keys``, cut anew so that no group spans two."""
+    held = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        last = np.logical_and.reduce([(held[k] == held[k].iloc[-1]).to_numpy() for k in keys])
+        if not last.all():
+            yield held[~last].reset_index(drop=True)
+            held = held[last].reset_index(drop=True)
+    if held is not None:
+        yield held

@@ -163,10 +163,9 @@ def quality_filter(docs: DataFrame, text: str = "text", lang: str = "lang", sour
     NULL and empty texts have no words and go.  A NULL language or source is a group of
     its own.  Repeated rows are judged alike, so all stay or all go.
     """
-    measured = with_measures(docs, text)
-    small = staged(measured.select(lang, source, "_measures"), "measures")
-    limits = staged(thresholds(small, lang, source), "thresholds")
-    return judge(measured, lang, source, limits).where("_kept").select(*[docs[c] for c in docs.columns])
+    measured = staged(with_measures(docs, text), "measured")
+    limits = staged(thresholds(measured, lang, source), "thresholds")
+    return judge(measured, lang, source, limits).where("_kept").select(*docs.columns)
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.common import partitions_for, staged
+from quarry.llm.common import partitions_for, staged, whole_groups
 from quarry.llm.components import connected_components
 from quarry.sources.tables import load_table
 
@@ -173,20 +173,9 @@ def link_fingerprints(prints: DataFrame, column: str, radius: int = 4, block_row
     )
 
     def compare(batches):
-        held = pd.DataFrame({"key": np.zeros(0, np.int64), "p": np.zeros(0, np.int64)})
-
-        def links(part: pd.DataFrame) -> pd.DataFrame:
+        for part in whole_groups(batches, ["key"]):
             found = near_links(part["key"].to_numpy(), part["p"].to_numpy().view(np.uint64), radius).view(np.int64)
-            return pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
-
-        for batch in batches:  # a group may go on in the next batch
-            held = pd.concat([held, batch], ignore_index=True)
-            last = held["key"].to_numpy() == held["key"].iloc[-1] if len(held) else np.zeros(0, bool)
-            if not last.all():
-                yield links(held[~last])
-                held = held[last]
-        if len(held):
-            yield links(held)
+            yield pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
 
     tasks = partitions_for(spark, rows * len(masks), 4_000_000)
     return meeting.select("key", "p").repartition(tasks, "key").sortWithinPartitions("key").mapInPandas(compare, "a long, b long").distinct()
