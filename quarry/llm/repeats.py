@@ -25,7 +25,7 @@ from quarry.llm.common import partitions_for, staged
 from quarry.sources.tables import load_table
 
 LENGTH = 50
-_ANCHOR = 16
+_ANCHOR = 24
 _CHUNK = 1 << 18
 _LAST = np.iinfo(np.int64).max
 _RANDOM = np.random.default_rng(50)
@@ -73,10 +73,9 @@ def runs(texts: list[bytes]) -> Iterator[Runs]:
         two = one[:-1] * _BY[0] + one[1:]
         four = two[:-2] * _BY[1] + two[2:]
         eight = four[:-4] * _BY[2] + four[4:]
-        anchors = eight[:-8] * _BY[3] + eight[8:]
-        half = anchors[:-16] * _BY[4] + anchors[16:]
-        windows = _mix(half[:n] * _BY[5] + anchors[32 : 32 + n] * _BY[6] + two[48 : 48 + n])
-        anchors = _mix(anchors)
+        sixteen = eight[:-8] * _BY[3] + eight[8:]
+        anchors = _mix(sixteen[:-8] * _BY[4] + eight[16:])
+        windows = _mix((sixteen[:n] * _BY[5] + sixteen[16 : 16 + n]) * _BY[6] + sixteen[32 : 32 + n] * _BY[2] + two[48 : 48 + n])
         least = (anchors & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(anchors), dtype=np.uint64)
         width, wanted = 1, LENGTH - _ANCHOR + 1
         while width < wanted:
@@ -128,14 +127,21 @@ class SuffixIndex:
             new = level(*(np.concatenate(x) for x in zip(old, new, strict=True)))
         self.levels.append(new)
 
-    def shared(self) -> Level:
-        """The fingerprints with several values."""
-        every = level(*(np.concatenate(x) for x in zip(*self.levels, strict=True)))
-        return Level(*(x[every.several] for x in every))
+    def all(self) -> Level:
+        """All levels as one."""
+        return level(*(np.concatenate(x) for x in zip(*self.levels, strict=True)))
 
 
-def _shared(texts: DataFrame, entries, shards: int, kinds: int = 1) -> DataFrame:
-    """(kind, code, least): fingerprints that occur with several values.
+def _first_bit(codes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Place of a fingerprint and its value in a bit table, near the place of the fingerprint alone."""
+    return (codes >> np.uint64(64 - _FILTER_BITS)) ^ (_mix(values.astype(np.uint64)) & np.uint64(1023))
+
+
+def _shared(texts: DataFrame, entries, shards: int, kinds: int = 1, code_bytes: int = 8) -> DataFrame:
+    """(kind, code, least, bits): fingerprints that occur with several values.
+
+    One row more per group of fingerprints, without a ``least``, holds a piece of the bit
+    table of all fingerprints with their smallest values; ``code`` is its first byte.
 
     ``entries`` turns the runs of a batch into (kind, fingerprints, values).  Each batch
     sends every fingerprint once, so one in a third of all documents is as cheap as any.
@@ -154,24 +160,32 @@ def _shared(texts: DataFrame, entries, shards: int, kinds: int = 1) -> DataFrame
                 own = level(*(np.concatenate(x) for x in zip(*found, strict=True)))
                 shard = ((own.codes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
                 cuts = np.searchsorted(shard, np.arange(shards + 1))
-                rows += [(kind, i, *(x[a:b].tobytes() for x in own)) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+                sent = Level((own.codes >> np.uint64(64 - 8 * code_bytes)).astype(f"u{code_bytes}"), own.least, own.several)
+                rows += [(kind, i, *(x[a:b].tobytes() for x in sent)) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
             if rows:
                 yield pd.DataFrame(rows, columns=["kind", "shard", "codes", "least", "several"])
 
     def merge(part: pd.DataFrame) -> pd.DataFrame:
         index = SuffixIndex()
         for r in part.itertuples(index=False):
-            index.add(Level(np.frombuffer(r.codes, np.uint64), np.frombuffer(r.least, np.int64), np.frombuffer(r.several, bool)))
-        found = index.shared()
-        return pd.DataFrame({"kind": part["kind"].iloc[0], "code": found.codes.view(np.int64), "least": found.least})
+            codes = np.frombuffer(r.codes, f"u{code_bytes}").astype(np.uint64) << np.uint64(64 - 8 * code_bytes)
+            index.add(Level(codes, np.frombuffer(r.least, np.int64), np.frombuffer(r.several, bool)))
+        every = index.all()
+        bit = _first_bit(every.codes, every.least).astype(np.int64)
+        begin = int(bit.min()) >> 3
+        table = np.zeros((int(bit.max()) >> 3) + 1 - begin << 3, bool)
+        table[bit - (begin << 3)] = True
+        out = pd.DataFrame({"code": every.codes[every.several].view(np.int64), "least": every.least[every.several], "bits": None})
+        bits = pd.DataFrame({"code": [begin], "least": [None], "bits": [np.packbits(table).tobytes()]})
+        return pd.concat([out.astype({"least": "Int64"}), bits.astype({"least": "Int64"})]).assign(kind=part["kind"].iloc[0])[["kind", "code", "least", "bits"]]
 
     sent = texts.select("id", "text").mapInPandas(arrays, "kind int, shard int, codes binary, least binary, several binary")
-    return staged(sent.groupBy("kind", "shard").applyInPandas(merge, "kind int, code long, least long"), "shared")
+    return staged(sent.groupBy("kind", "shard").applyInPandas(merge, "kind int, code long, least long, bits binary"), "shared")
 
 
 def _filter(codes: DataFrame) -> np.ndarray:
     """A bit table of fixed size with the bits of all fingerprints set; stray hits cost time, never a result."""
-    bits = codes.select(F.shiftrightunsigned("code", 64 - _FILTER_BITS).alias("bit")).distinct()
+    bits = codes.where("least is not null").select(F.shiftrightunsigned("code", 64 - _FILTER_BITS).alias("bit")).distinct()
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
         table = np.zeros(1 << _PART_BITS, bool)
@@ -184,8 +198,16 @@ def _filter(codes: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def _in(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    bit = codes >> np.uint64(64 - _FILTER_BITS)
+def _first_filter(found: DataFrame) -> np.ndarray:
+    """A bit table with the bits of all fingerprints and their smallest values set."""
+    table = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
+    for row in found.where("least is null").select("code", "bits").toLocalIterator():
+        table[row["code"] : row["code"] + len(row["bits"])] |= np.frombuffer(row["bits"], np.uint8)
+    return table
+
+
+def _in(table: np.ndarray, codes: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    bit = codes >> np.uint64(64 - _FILTER_BITS) if values is None else _first_bit(codes, values)
     return (table[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
 
@@ -201,7 +223,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                         F.col(text).cast("binary").alias("text")).where(F.octet_length(text) >= LENGTH)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = partitions_for(spark, total, 32 << 20)
-    in_several = spark.sparkContext.broadcast(_filter(_shared(texts, lambda r, ids: [(0, r.anchor, ids[r.text])], shards)))
+    in_several = spark.sparkContext.broadcast(_filter(_shared(texts, lambda r, ids: [(0, r.anchor, ids[r.text])], shards, code_bytes=4)))
 
     def runs_and_anchors(r: Runs, ids: np.ndarray):
         near = _in(in_several.value, r.anchor)
@@ -209,26 +231,36 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         yield 1, r.anchor[near], r.whole[near].view(np.int64)
 
     found = _shared(texts, runs_and_anchors, shards, 2)
-    # An anchor with different runs: their windows may still be equal in part.
+    wholes = found.where("kind = 0")
+    # An anchor with different runs: their windows may still be equal in part.  Only the first
+    # document with a run has to look at its windows; to the others all of them are repeats.
     in_part = spark.sparkContext.broadcast(_filter(found.where("kind = 1")))
+    copied = spark.sparkContext.broadcast(_filter(wholes))
+    first_with = spark.sparkContext.broadcast(_first_filter(wholes))
+
+    def to_split(r: Runs, ids: np.ndarray) -> np.ndarray:
+        several = _in(in_several.value, r.anchor) & _in(in_part.value, r.anchor)
+        return several & _in(first_with.value, r.whole, ids[r.text])
 
     def single_windows(r: Runs, ids: np.ndarray):
-        text, _, windows = r.each_window(_in(in_part.value, r.anchor) & _in(in_several.value, r.anchor))
+        text, _, windows = r.each_window(to_split(r, ids))
         yield 0, windows, ids[text]
 
-    first = found.where("kind = 0").unionByName(_shared(texts, single_windows, shards)).select(F.col("code").alias("_seen"), "least")
+    parts = _shared(texts, single_windows, shards)
+    in_parts = spark.sparkContext.broadcast(_filter(parts))
+    first = wholes.unionByName(parts).where("least is not null").select(F.col("code").alias("_seen"), "least")
 
     def places(batches):
         for batch in batches:
             ids, codes = batch["id"].to_numpy(), batch["code"].to_numpy()
             for r in runs([t or b"" for t in batch["text"]]):
-                near = _in(in_several.value, r.anchor)
-                text, start, windows = r.each_window(near & _in(in_part.value, r.anchor))
-                owner = np.r_[r.text[near], text]
-                begin = np.r_[r.start[near], start]
+                text, start, windows = r.each_window(to_split(r, ids))
+                again = _in(in_parts.value, windows)
+                near = _in(in_several.value, r.anchor) & _in(copied.value, r.whole)
+                owner, begin = np.r_[r.text[near], text[again]], np.r_[r.start[near], start[again]]
                 yield pd.DataFrame({"id": ids[owner], "code": codes[owner], "start": begin,
-                                    "stop": begin + np.r_[r.count[near], np.ones(len(text), np.int64)] + LENGTH - 1,
-                                    "seen": np.r_[r.whole[near], windows].view(np.int64)})
+                                    "stop": begin + np.r_[r.count[near], np.ones(again.sum(), np.int64)] + LENGTH - 1,
+                                    "seen": np.r_[r.whole[near], windows[again]].view(np.int64)})
 
     placed = texts.mapInPandas(places, "id long, code long, start long, stop long, seen long")
     return placed.join(first, F.col("seen") == F.col("_seen")).where("least < id").select("id", "code", "start", "stop")
