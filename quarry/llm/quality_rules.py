@@ -163,8 +163,8 @@ def quality_filter(docs: DataFrame, text: str = "text", lang: str = "lang", sour
     NULL and empty texts have no words and go.  A NULL language or source is a group of
     its own.  Repeated rows are judged alike, so all stay or all go.
     """
-    measured = staged(with_measures(docs, text), "measured")
-    limits = staged(thresholds(measured, lang, source), "thresholds")
+    measured = with_measures(docs, text)  # counted twice, which is cheaper than writing all texts once more
+    limits = staged(thresholds(staged(measured.select(lang, source, "_measures"), "measures"), lang, source), "thresholds")
     return judge(measured, lang, source, limits).where("_kept").select(*docs.columns)
 
 

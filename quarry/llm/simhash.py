@@ -199,11 +199,17 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     Of repeated rows one stays.  All texts without words form one group.
     """
-    rows = staged(with_fingerprints(docs, text, words_each=words_each).withColumn("_row", F.monotonically_increasing_id()), "fingerprinted")
-    grouped = with_components(rows.select(F.col(key).alias("_id"), "_row", "_print"), "_id", radius)
-    best = grouped.groupBy("_g").agg(F.min(F.struct(F.col("_id").isNull(), F.col("_id"), F.col("_row"))).alias("b"))
-    stays = staged(best.select(F.col("b._row").alias("_stays")), "representatives")
-    return rows.join(stays, F.col("_row") == F.col("_stays"), "left_semi").select(*docs.columns)
+    def keys(df: DataFrame, key: str, text: str) -> DataFrame:
+        return df.withColumn("_text_code", F.xxhash64(text)).withColumn("_row_code", F.xxhash64(F.lit(1), key, text))
+
+    rows = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
+    prints = staged(keys(with_fingerprints(rows, "_text", words_each=words_each), "_id", "_text").drop("_text"), "fingerprints")
+    best = with_components(prints, "_id", radius).groupBy("_g").agg(
+        F.min(F.struct(F.col("_id").isNull(), F.col("_id"), F.col("_text_code"), F.col("_row_code"))).alias("b"))
+    stays = staged(best.select("b._text_code", "b._row_code"), "representatives")
+    # As many rows as documents: never one to broadcast, however small the input.
+    kept = keys(docs, key, text).join(stays.hint("merge"), ["_text_code", "_row_code"], "left_semi")
+    return kept.dropDuplicates(["_text_code", "_row_code"]).select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
