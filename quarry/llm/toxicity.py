@@ -117,12 +117,14 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     chosen = [bytes(r["word"]) for r in vocabulary.select("word").collect()]
     if not chosen or not n_un:
         return WordModel(float(np.log(prior / (1 - prior))) if n_pos else -5.0, {})
-    texts = seen.select("_key", "_label").distinct().orderBy("_label", "_key").toPandas()
-    hits = seen.join(F.broadcast(vocabulary.select("word")), "word").select("_key", "_label", "word").toPandas()
-    at = {k: i for i, k in enumerate(zip(texts["_key"], texts["_label"], strict=True))}
-    column = {w: i for i, w in enumerate(chosen)}
-    rows = np.array([at[k] for k in zip(hits["_key"], hits["_label"], strict=True)], dtype=np.int64)
-    cols = np.array([column[bytes(w)] for w in hits["word"]], dtype=np.int64)
+    numbered = docs.sparkSession.createDataFrame([(w, i) for i, w in enumerate(chosen)], "word binary, number int")
+    # The driver gets the numbers of the known words of each sampled text, never the words.
+    texts = (
+        seen.join(F.broadcast(numbered), "word", "left").groupBy("_label", "_key")
+        .agg(F.array_sort(F.collect_list("number")).alias("numbers")).orderBy("_label", "_key").select("_label", "numbers").toPandas()
+    )
+    rows = np.repeat(np.arange(len(texts)), texts["numbers"].map(len))
+    cols = np.concatenate(texts["numbers"].tolist()).astype(np.int64)
     bias, weights = fit(rows, cols, texts["_label"].to_numpy() == 1, len(chosen), prior)
     return WordModel(bias, {w: float(x) for w, x in zip(chosen, weights, strict=True) if abs(x) > 1e-3})
 
