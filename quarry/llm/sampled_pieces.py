@@ -38,11 +38,12 @@ class Vocabulary:
     """The pieces of a model file with sampling weights.
 
     Models with piece probabilities use them.  Merge models only rank their pieces; there
-    a piece's weight falls with its rank, as frequencies of words do.  ``sharpness`` over
-    one draws likely segmentations more often.
+    a piece's weight falls with its rank, as frequencies of words do.  ``sharpness`` is the
+    power of the weights: at one nearly all common words stay whole, near zero all
+    segmentations are alike.
     """
 
-    def __init__(self, model_file: str, sharpness: float = 1.0) -> None:
+    def __init__(self, model_file: str, sharpness: float = 0.3) -> None:
         from sentencepiece import sentencepiece_model_pb2
 
         model = sentencepiece_model_pb2.ModelProto()
@@ -202,12 +203,12 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def vocabulary(model_file: str, sharpness: float = 1.0) -> Vocabulary:
+def vocabulary(model_file: str, sharpness: float = 0.3) -> Vocabulary:
     """Read once per process; the file must lie under the same path on every worker."""
     return Vocabulary(model_file, sharpness)
 
 
-def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text", sharpness: float = 1.0) -> DataFrame:
+def sample_pieces(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text", sharpness: float = 0.3) -> DataFrame:
     """(key, pieces, n_pieces, lossless): sampled piece ids, and whether decoding them gives the text back.
 
     The same key and text give the same pieces on every run, however Spark deals out the
