@@ -162,7 +162,9 @@ def monthly_tips(trips: DataFrame, year: int = 2020) -> DataFrame:
     cents = F.round(F.col("tip_amount") * 100).cast("long")
     grouped = (
         trips.where(
-            (F.year("tpep_pickup_datetime") == year) & F.col("payment_type").between(1, 6)
+            (F.col("tpep_pickup_datetime") >= F.lit(f"{year}-01-01"))
+            & (F.col("tpep_pickup_datetime") < F.lit(f"{year + 1}-01-01"))
+            & F.col("payment_type").between(1, 6)
         )
         .groupBy(
             F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("month"),
@@ -171,7 +173,8 @@ def monthly_tips(trips: DataFrame, year: int = 2020) -> DataFrame:
         .agg(F.sum(cents).alias("cents"), F.count("tip_amount").alias("n"))
         .where(F.col("n") > 0)
     )
-    mean_cents = F.round(F.col("cents").cast("decimal(38,0)") / F.col("n").cast("decimal(20,0)"), 0)
+    # Whole numbers throughout: a quotient rounded on the way could tip a mean just under half a cent.
+    mean_cents = F.signum("cents") * F.expr("(2 * abs(cents) + n) div (2 * n)")
     return grouped.select(
         "month", "payment_type", (mean_cents.cast("double") / 100).alias("tips_average_amount")
     )
