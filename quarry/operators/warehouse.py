@@ -95,35 +95,63 @@ def manager_performance(mart: DataFrame, sale: int = 4) -> DataFrame:
 
 
 def hash_key(*cols: str) -> Column:
-    """Deterministic business-key hash used as a vault key."""
-    return F.sha2(F.concat_ws("||", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]), 256)
+    """Deterministic hash of the columns' values.  Each value enters with its length, so NULL,
+    an empty text and texts that hold the separator all give different hashes."""
+    texts = [F.col(c).cast("string") for c in cols]
+    return F.sha2(F.concat_ws("|", *[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+
+
+def _satellite_state(rows: DataFrame, key: str) -> DataFrame:
+    """Per hub key, a summary of its set of attribute hashes that does not depend on row order."""
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("hashdiff")).alias("_state"))
 
 
 def vault_load(source: DataFrame, hubs: dict[str, list[str]], links: dict[str, list[str]],
                satellites: dict[str, tuple[str, list[str]]], load_dttm: Column, source_id: str,
                existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Hubs (distinct business keys), links (distinct key combinations) and satellites
-    (attributes per hub key), stamped with load time and source; with ``existing``
-    tables, only rows not already present are returned (an anti-join)."""
+    (attributes per hub key), stamped with load time and source.
+
+    Rows with a NULL in a business key have no hub row, so they enter no link or satellite
+    either.  With ``existing`` tables, only new hub and link rows are returned, and the
+    satellite rows of keys whose attributes differ from their latest load; a value that
+    changes back is a change too.
+    """
     existing = existing or {}
+
+    def complete(keys: list[str]) -> DataFrame:
+        return source.dropna(subset=keys)
+
     out: dict[str, DataFrame] = {}
     for name, keys in hubs.items():
-        out[f"hub_{name}"] = source.select(hash_key(*keys).alias(f"{name}_hk"), *keys).where(
-            F.coalesce(*[F.col(k).isNotNull() for k in keys])
-        ).distinct()
+        out[f"hub_{name}"] = complete(keys).select(hash_key(*keys).alias(f"{name}_hk"), *keys).distinct()
     for name, keys in links.items():
-        out[f"link_{name}"] = source.select(hash_key(*keys).alias(f"{name}_hk"), *[hash_key(k).alias(f"{k}_hk") for k in keys]).distinct()
+        out[f"link_{name}"] = complete(keys).select(
+            hash_key(*keys).alias(f"{name}_hk"), *[hash_key(k).alias(f"{k}_hk") for k in keys]).distinct()
+    for table in [t for t in out if t in existing]:
+        key = out[table].columns[0]
+        out[table] = out[table].join(existing[table].select(key), key, "left_anti")
     for name, (hub, attrs) in satellites.items():
-        keys = hubs[hub]
-        out[f"sat_{name}"] = source.select(
-            hash_key(*keys).alias(f"{hub}_hk"), *attrs, hash_key(*attrs).alias("hashdiff")
-        ).distinct()
-    for table, df in list(out.items()):
-        df = df.withColumn("load_dttm", load_dttm).withColumn("source_id", F.lit(source_id))
+        table, key = f"sat_{name}", f"{hub}_hk"
+        rows = complete(hubs[hub]).select(hash_key(*hubs[hub]).alias(key), *attrs, hash_key(*attrs).alias("hashdiff")).distinct()
         if table in existing:
-            key_cols = [c for c in df.columns if c.endswith("_hk") or c == "hashdiff"]
-            df = df.join(existing[table].select(*key_cols), key_cols, "left_anti")
-        out[table] = df
+            stored = existing[table].select(key, "hashdiff", "load_dttm")
+            newest = stored.groupBy(key).agg(F.max("load_dttm").alias("load_dttm"))
+            latest = _satellite_state(stored.join(newest, [key, "load_dttm"]), key)
+            changed = _satellite_state(rows, key).join(latest, [key, "_n", "_state"], "left_anti")
+            rows = rows.join(changed.select(key), key, "left_semi")
+        out[table] = rows
+    return {t: df.withColumn("load_dttm", load_dttm).withColumn("source_id", F.lit(source_id)) for t, df in out.items()}
+
+
+def vault_bridge(link: DataFrame, hubs: dict[str, DataFrame]) -> DataFrame:
+    """The link's rows with the business keys of its hubs, so that reports read one table.
+
+    ``hubs`` maps each hash column of the link to the hub it points to.
+    """
+    out = link.drop("load_dttm", "source_id")
+    for column, hub in hubs.items():
+        out = out.join(hub.drop("load_dttm", "source_id").withColumnRenamed(hub.columns[0], column), column)
     return out
 
 

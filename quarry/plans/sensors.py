@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.calendar import date_spine, utc_date, utc_hour_key
 from quarry.operators import stats
 from quarry.session import run_path
-from quarry.sources.tables import load_table
+from quarry.sources.tables import load_table, read_stored
 
 CHANNELS = ["temperature", "voltage", "flowrate", "frequency", "hardness", "speed"]
 
@@ -147,11 +147,7 @@ def incremental_ingest(readings: DataFrame, target: str, ledger: str, start: str
     """
     spark = readings.sparkSession
     spine = date_spine(spark, start, end)
-    try:
-        seen = spark.read.schema("dt date").parquet(ledger)
-    except Exception:
-        seen = spark.createDataFrame([], "dt date")
-    todo = spine.join(seen, "dt", "left_anti")
+    todo = spine.join(read_stored(spark, ledger, "dt date"), "dt", "left_anti")
     dev = device if device is not None else readings.agg(F.min("device_id")).scalar()
     rows = (
         readings.where(F.col("device_id") == dev)

@@ -19,7 +19,7 @@ from quarry.functions.calendar import calendar_keys
 from quarry.functions.stats import safe_corr
 from quarry.session import run_path
 from quarry.sources.sinks import create_dimension, materialize_view, write_partitioned, write_report
-from quarry.sources.tables import table_path
+from quarry.sources.tables import read_stored, table_path
 
 TRIPS_SCHEMA = T.StructType(
     [
@@ -101,11 +101,17 @@ def taxi_trips_load(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def reload_dates(trips: DataFrame, fact_path: str, start: str, end: str) -> DataFrame:
-    """Rewrite the fact partitions of pickup dates in [start, end]; others stay as they are."""
-    rows = fact_rows(trips).where(
-        (F.col("dt") >= F.to_date(F.lit(start))) & (F.col("dt") <= F.to_date(F.lit(end)))
-    )
+    """Rewrite the fact partitions of pickup dates in [start, end]; others stay as they are.
+
+    A date in the range that no longer has trips is rewritten without rows.
+    """
+    in_range = F.col("dt").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+    rows = fact_rows(trips).where(in_range)
+    held = read_stored(trips.sparkSession, fact_path, rows.schema).where(in_range).select("dt").distinct()
+    emptied = [r["dt"] for r in held.join(rows.select("dt"), "dt", "left_anti").collect()]
     write_partitioned(rows, fact_path, "dt", mode="overwrite")
+    for day in emptied:
+        rows.limit(0).drop("dt").write.mode("overwrite").parquet(f"{fact_path}/dt={day}")
     return rows
 
 

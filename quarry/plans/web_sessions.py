@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import ml
 from quarry.operators.ordering import bounded_broadcast
 from quarry.session import run_path, stable_path
-from quarry.sources.tables import load_table
+from quarry.sources.tables import is_stored, load_table
 
 log = logging.getLogger("quarry.sessions")
 
@@ -81,9 +81,7 @@ def bot_detection_scoring(spark: SparkSession, data_dir: str, model_path: str |
     """Score every session with the saved detector (trained first if no model exists yet)."""
     path = model_path or model_location(spark, data_dir)
     sessions = load_table(spark, data_dir, "web_sessions")
-    try:
-        PipelineModel.load(path)
-    except Exception:
+    if not is_stored(spark, f"{path}/metadata"):
         train_detector(sessions, path)
     return ml.batch_score(path, sessions, "session_id", result_path or run_path(spark, "sessions", "scores"))
 

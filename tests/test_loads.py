@@ -46,6 +46,16 @@ def test_reload_replaces_only_chosen_dates(spark):
     assert got == [("2020-03-01", 5.0), ("2020-03-02", 60.0), ("2020-03-02", 61.0), ("2020-03-03", 7.0)]
 
 
+def test_reload_empties_dates_without_trips(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    load_fact(spark.createDataFrame([_trip(1, 5.0), _trip(2, 6.0), _trip(3, 7.0)], TRIPS_SCHEMA), root)
+    after = spark.createDataFrame([_trip(3, 70.0)], TRIPS_SCHEMA)
+    for _ in range(2):
+        reload_dates(after, root, "2020-03-02", "2020-03-03")
+        got = sorted((str(r.dt), r.fare_amount) for r in spark.read.parquet(root).collect())
+        assert got == [("2020-03-01", 5.0), ("2020-03-03", 70.0)]
+
+
 def test_report_is_one_sorted_file(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     df = spark.range(200).select((F.col("id") % 7).alias("k"), F.col("id").alias("v")).repartition(5)

@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
+from quarry.sources.tables import read_stored
 from quarry.streaming.cdc_stream import cdc_stream, current_snapshot
 from quarry.streaming.counts import stream_batch_counts, stream_running_counts
 
@@ -49,3 +52,25 @@ def test_change_stream_applies_each_file_once(spark):
     cdc_stream(spark, src, state).awaitTermination()
     got = sorted(tuple(r) for r in current_snapshot(spark, state).collect())
     assert got == [("2", "Bob", "Rome"), ("3", "Cy", None)]
+
+
+def test_late_full_load_and_repeated_lines(spark):
+    # Made-up person rows for the test.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, state = f"{root}/landing", f"{root}/state"
+    t = [dt.datetime(2024, 1, 1, h) for h in range(6)]
+    _write(f"{src}/file_name=a.csv", "part.csv", [f"1,D,1,,,{t[0]}", f"2,U,2,Bob B,Rome,{t[0]}", f"3,I,3,Cy,,{t[0]}"])
+    cdc_stream(spark, src, state).awaitTermination()
+    _write(f"{src}/file_name=LOAD01.csv", "part.csv", [f"1,,1,Ann,Oslo,{t[2]}", f"2,,2,Bob,Rome,{t[2]}"])
+    cdc_stream(spark, src, state).awaitTermination()
+    _write(f"{src}/file_name=a.csv", "again.csv", [f"3,I,3,Cy,,{t[4]}"])
+    cdc_stream(spark, src, state).awaitTermination()
+    got = sorted(tuple(r) for r in current_snapshot(spark, state).collect())
+    assert got == [("2", "Bob B", "Rome"), ("3", "Cy", None)]
+
+
+def test_only_a_missing_path_counts_as_empty(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert read_stored(spark, f"{root}/none", "a int").count() == 0
+    with pytest.raises(Exception, match="nosuchstore"):
+        read_stored(spark, "nosuchstore://bucket/log", "a int")

@@ -3,7 +3,9 @@
 import math
 import random
 
-from quarry.operators.warehouse import ab_conversion, anchor_decompose, anchor_rebuild, as_of_join
+from pyspark.sql import functions as F
+
+from quarry.operators.warehouse import ab_conversion, anchor_decompose, anchor_rebuild, as_of_join, vault_bridge, vault_load
 
 
 def test_as_of_join_matches_brute_force(spark):
@@ -47,3 +49,29 @@ def test_hourly_mean_by_time_text(spark):
     df = spark.createDataFrame(rows, "timestamp string, temp double")
     got = sorted(map(tuple, hourly_mean(df, "timestamp", "temp").collect()))
     assert got == [("2024-03-01T10", 21.0), ("2024-03-01T11", 25.0)]
+
+
+def test_vault_keeps_changes_and_no_loose_ends(spark):
+    spec = dict(hubs={"deal": ["deal"], "client": ["client"]}, links={"deal_client": ["deal", "client"]},
+                satellites={"client_name": ("client", ["name"])}, source_id="test")
+    stored: dict = {}
+
+    def load(hour: int, rows: list) -> dict[str, int]:
+        source = spark.createDataFrame(rows, "deal int, client string, name string")
+        new = vault_load(source, load_dttm=F.lit(f"2024-01-01 {hour:02}:00:00").cast("timestamp"), existing=stored, **spec)
+        counts = {t: df.count() for t, df in new.items()}
+        for t, df in new.items():
+            rows = df.collect()
+            df = spark.createDataFrame(rows, df.schema)
+            stored[t] = stored[t].unionByName(df) if t in stored else df
+        return counts
+
+    first = [(1, "a", "Ann"), (2, "a", "Ann"), (3, None, "Nobody"), (4, "b", None), (4, "b", "Bo")]
+    assert load(1, first) == {"hub_deal": 4, "hub_client": 2, "link_deal_client": 3, "sat_client_name": 3}
+    assert set(load(2, first).values()) == {0}
+    assert load(3, [(1, "a", "")])["sat_client_name"] == 1
+    assert load(4, [(1, "a", None)])["sat_client_name"] == 1
+    assert load(5, [(1, "a", "Ann")])["sat_client_name"] == 1
+    ends = {"deal_hk": stored["hub_deal"], "client_hk": stored["hub_client"]}
+    bridge = vault_bridge(stored["link_deal_client"], ends)
+    assert sorted((r.deal, r.client) for r in bridge.collect()) == [(1, "a"), (2, "a"), (4, "b")]
