@@ -1,18 +1,17 @@
 """Nearest neighbours of dense embeddings: exact (blocked matrix products) and
-approximate (random-hyperplane buckets, candidates re-scored exactly)."""
+approximate (cells around fitted centres, searched as far as measured recall asks)."""
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.operators.ordering import top_k_per_key
-from quarry.operators.ranking import dense_top_k
+from quarry.operators.ranking import block_top_k, dense_top_k
 from quarry.sources.tables import load_table
 
 
@@ -38,64 +37,83 @@ def _unit(v: Column) -> Column:
     return F.transform(v, lambda x: x / norm)
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-
+def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
+    """For each vector the ``n`` cells with the most similar centres, nearest first."""
+    return np.argsort(-(vectors @ centres.T), axis=1, kind="stable")[:, :n]
 
-def lsh_buckets(unit: DataFrame, planes: np.ndarray) -> DataFrame:
-    """(id, t, b): the bucket code of each unit vector in each hash table.
 
-    ``planes`` has shape (tables, bits, dim); signs of one matrix product per
-    Arrow batch give the bits, computed inside ``mapInPandas``.
-    """
-    tables, bits, dim = planes.shape
-    flat = planes.reshape(tables * bits, dim).T
-    weights = (1 << np.arange(bits)).astype(np.int64)
-    id_type = unit.schema["id"].dataType
-
-    def sign(batches):
-        for batch in batches:
-            if batch.empty:
-                continue
-            m = np.vstack([np.asarray(v, dtype=np.float64) for v in batch["u"]])
-            codes = ((m @ flat) >= 0).reshape(len(batch), tables, bits).astype(np.int64) @ weights
-            yield pd.DataFrame({
-                "id": np.repeat(batch["id"].to_numpy(), tables),
-                "t": np.tile(np.arange(tables, dtype=np.int32), len(batch)),
-                "b": codes.reshape(-1).astype(np.int64),
-            })
+def cells_to_search(unit: DataFrame, centres: np.ndarray, k: int, recall: float, checked: int) -> int:
+    """How many cells a query must visit so that ``recall`` of all true neighbours lie in them,
+    measured on ``checked`` queries that are scored against every vector."""
+    asked = unit.orderBy(F.xxhash64("id"), "id").limit(checked)
+    true = dense_top_k(asked, "id", "u", unit, "id", "u", k, exclude_self=True)
+    pairs = true.join(asked.select(F.col("id").alias("q"), F.col("u").alias("a")), "q").join(
+        unit.select(F.col("id").alias("item"), F.col("u").alias("b")), "item").select("a", "b").toPandas()
+    if pairs.empty:
+        return 1
+    near = np.vstack(pairs["a"]) @ centres.T
+    cell = _nearest_cells(np.vstack(pairs["b"]), centres, 1)
+    nearer = (near > np.take_along_axis(near, cell, axis=1)).sum(axis=1)
+    return int(np.quantile(nearer, recall, method="higher")) + 1
 
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("t", T.IntegerType()), T.StructField("b", T.LongType())])
-    return unit.select("id", "u").mapInPandas(sign, schema)
 
-
-def neighbours_approx(vectors: DataFrame, k: int = 10, tables: int = 16, bucket_size: int = 64, seed: int = 11) -> DataFrame:
+def neighbours_approx(vectors: DataFrame, k: int = 10, recall: float = 0.95, fit_rows: int = 100_000, checked: int = 300,
+                      block: int = 2048, seed: int = 11) -> DataFrame:
     """Approximate k nearest neighbours by cosine.
 
-    Each of ``tables`` hash tables signs the vector against a few random
-    hyperplanes (bits chosen so a bucket holds about ``bucket_size`` vectors);
-    vectors sharing a bucket in any table become candidate pairs, which are
-    scored exactly.  Bucket joins replace the all-pairs product.
+    Vectors are grouped into cells around centres fitted on at most ``fit_rows`` of them,
+    and each is compared with the vectors of its nearest cells.  The number of cells to
+    visit comes from measured recall, so it follows the data: few where vectors cluster,
+    many where they are spread evenly.  A cell of over ``block`` vectors is cut into parts
+    and its queries into slices, so no task holds more than a part.
     """
-    dim = len(vectors.select("v").first()["v"])
-    n = vectors.count()
-    bits = max(1, math.ceil(math.log2(max(n / bucket_size, 1.0))))
-    planes = np.random.default_rng(seed).standard_normal((tables, bits, dim))
+    spark = vectors.sparkSession
     unit = vectors.select("id", _unit(F.col("v")).alias("u"))
-    buckets = lsh_buckets(unit, planes)
-    pairs = (
-        buckets.alias("x")
-        .join(buckets.alias("y"), ["t", "b"])
-        .where(F.col("x.id") != F.col("y.id"))
-        .select(F.col("x.id").alias("vec_id"), F.col("y.id").alias("neighbour_id"))
-        .distinct()
-    )
-    scored = (
-        pairs.join(unit.select(F.col("id").alias("vec_id"), F.col("u").alias("a")), "vec_id")
-        .join(unit.select(F.col("id").alias("neighbour_id"), F.col("u").alias("c")), "neighbour_id")
-        .select("vec_id", "neighbour_id", _dot(F.col("a"), F.col("c")).alias("score"))
-    )
-    ranked = top_k_per_key(scored, ["vec_id"], [F.round("score", 6).desc(), F.col("neighbour_id").asc()], k)
+    kind = unit.schema["id"].dataType.simpleString()
+    n = unit.count()
+    if n == 0:
+        return spark.createDataFrame([], f"vec_id {kind}, rank int, neighbour_id {kind}, score double")
+    sample = unit.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(fit_rows).select(array_to_vector("u").alias("features"))
+    model = KMeans(k=max(2, round(n**0.5 / 2)), seed=seed, maxIter=10, distanceMeasure="cosine").fit(sample)
+    centres = np.vstack(model.clusterCenters())
+    visited = cells_to_search(unit, centres, k, recall, checked)
+
+    def place(n_cells: int):
+        def assign(batches):
+            for batch in batches:
+                if len(batch):
+                    yield batch.assign(cells=list(_nearest_cells(np.vstack(batch["u"]), centres, n_cells)))
+        return unit.mapInPandas(assign, f"id {kind}, u array<double>, cells array<int>").select("id", "u", F.explode("cells").alias("cell"))
+
+    own = place(1)
+    parts = own.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
+    slices = -(-n * visited // (len(centres) * 50 * block))
+    items = own.join(parts, "cell").select(
+        "cell", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
+        F.lit(False).alias("asks"), "id", "u")
+    queries = place(visited).join(parts, "cell").select(
+        "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+        F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int").alias("slice"), F.lit(True).alias("asks"), "id", "u")
+    group = ["cell", "part", "slice"]
+
+    def search(batches):
+        current, ids, held = None, [], []
+        for batch in batches:
+            for key, rows in batch.groupby(group, sort=False):
+                if key != current:
+                    current, ids, held = key, [], []
+                stored, asked = rows[~rows["asks"]], rows[rows["asks"]]
+                if len(stored):
+                    ids.extend(stored["id"])
+                    held.append(np.vstack(stored["u"]))
+                if len(asked):
+                    found = block_top_k(asked["id"].tolist(), np.vstack(asked["u"]), None, ids, np.vstack(held), k, True)
+                    yield pd.DataFrame(found, columns=["vec_id", "neighbour_id", "score"])
+
+    # The vectors of a part come before the queries that are compared with them.
+    met = items.unionByName(queries).repartition(*group).sortWithinPartitions(*group, "asks")
+    found = met.mapInPandas(search, f"vec_id {kind}, neighbour_id {kind}, score double")
+    ranked = top_k_per_key(found, ["vec_id"], [F.round("score", 6).desc(), F.col("neighbour_id").asc()], k)
     return ranked.select("vec_id", F.col("rank").cast("int"), "neighbour_id", "score")
 
 
