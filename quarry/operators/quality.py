@@ -119,6 +119,11 @@ class Check:
     constraints: list[Constraint] = field(default_factory=list)
 
 
+def _all_rows(share: Column) -> Column:
+    """A share of 1; a table without rows has no share, and no row that breaks the rule."""
+    return share.isNull() | (share == 1.0)
+
+
 def has_max(col: str, at_most: float) -> Constraint:
     return Constraint(f"hasMax({col})", maximum(col), lambda v: v <= at_most, f"Maximum of {col} is above {at_most}")
 
@@ -127,13 +132,13 @@ def is_non_negative(col: str) -> Constraint:
     return Constraint(
         f"isNonNegative({col})",
         compliance(f"{col} is non-negative", f"{col} >= 0 OR {col} IS NULL"),
-        lambda v: v == 1.0,
+        _all_rows,
         f"{col} has negative values",
     )
 
 
 def is_complete(col: str) -> Constraint:
-    return Constraint(f"isComplete({col})", completeness(col), lambda v: v == 1.0, f"{col} has NULL values")
+    return Constraint(f"isComplete({col})", completeness(col), _all_rows, f"{col} has NULL values")
 
 
 def is_contained_in(col: str, values: list[str]) -> Constraint:
@@ -142,7 +147,7 @@ def is_contained_in(col: str, values: list[str]) -> Constraint:
     return Constraint(
         f"isContainedIn({col})",
         compliance(f"{col} contained in {allowed}", f"{col} IS NULL OR {col} IN ({listed})"),
-        lambda v: v == 1.0,
+        _all_rows,
         f"{col} has values outside {allowed}",
     )
 
@@ -152,7 +157,7 @@ def has_size(at_least: int) -> Constraint:
 
 
 def is_unique(col: str) -> Constraint:
-    return Constraint(f"isUnique({col})", uniqueness(col), lambda v: v.isNull() | (v == 1.0), f"{col} has repeated values")
+    return Constraint(f"isUnique({col})", uniqueness(col), _all_rows, f"{col} has repeated values")
 
 
 def _distinct_metrics(checks: list[Check]) -> list[Metric]:
