@@ -13,6 +13,7 @@ from quarry.session import run_path
 
 #: Characters that separate words: ASCII blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -20,11 +21,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
     The reread table has no lineage, so a lost executor never repeats the work
     behind it, it is computed once however often it is used, and its file size
-    lets the planner choose the join strategy.
+    lets the planner choose the join strategy.  Its shuffle files go as soon as it is
+    written, so the disks hold those of one step at a time.
     """
     spark = df.sparkSession
     path = run_path(spark, "llm", name)
-    df.write.parquet(path)
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

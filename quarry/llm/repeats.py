@@ -13,6 +13,7 @@ a logarithmic number of times.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,6 +28,7 @@ from quarry.sources.tables import load_table
 LENGTH = 50
 _ANCHOR = 24
 _CHUNK = 1 << 18
+_PORTION = 8 << 20
 _LAST = np.iinfo(np.int64).max
 _RANDOM = np.random.default_rng(50)
 _BYTE = _RANDOM.integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -93,6 +95,13 @@ def runs(texts: list[bytes]) -> Iterator[Runs]:
         yield Runs(text, start + base - ends[text], stop - start, anchors[at[start]], whole, start, windows)
 
 
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, as many at a time as hold about ``_PORTION`` bytes of text."""
+    for batch in batches:
+        for _, part in batch.groupby(batch["text"].map(len).cumsum() // _PORTION, sort=False):
+            yield part
+
+
 class Level(NamedTuple):
     """A sorted array of fingerprints, each with its smallest value and whether others occur."""
 
@@ -143,14 +152,14 @@ def _shared(texts: DataFrame, entries, shards: int, kinds: int = 1, code_bytes:
     One row more per group of fingerprints, without a ``least``, holds a piece of the bit
     table of all fingerprints with their smallest values; ``code`` is its first byte.
 
-    ``entries`` turns the runs of a batch into (kind, fingerprints, values).  Each batch
+    ``entries`` turns the runs of a portion into (kind, fingerprints, values).  Each portion
     sends every fingerprint once, so one in a third of all documents is as cheap as any.
     """
 
     def arrays(batches):
-        for batch in batches:
+        for batch in _portions(batches):
             parts: list[list] = [[] for _ in range(kinds)]
-            for r in runs([t or b"" for t in batch["text"]]):
+            for r in runs(batch["text"].tolist()):
                 for kind, codes, values in entries(r, batch["id"].to_numpy()):
                     parts[kind].append((codes, values))
             rows = []
@@ -183,7 +192,21 @@ def _shared(texts: DataFrame, entries, shards: int, kinds: int = 1, code_bytes:
     return staged(sent.groupBy("kind", "shard").applyInPandas(merge, "kind int, code long, least long, bits binary"), "shared")
 
 
-def _filter(codes: DataFrame) -> np.ndarray:
+class BitTable:
+    """Bits that are sent compressed, so a table with few bits set is small on every disk it passes."""
+
+    def __init__(self, data: bytes) -> None:
+        self.bits = np.frombuffer(data, np.uint8)
+
+    def __reduce__(self):
+        return _unpacked, (zlib.compress(self.bits, 1),)
+
+
+def _unpacked(packed: bytes) -> BitTable:
+    return BitTable(zlib.decompress(packed))
+
+
+def _filter(codes: DataFrame) -> BitTable:
     """A bit table of fixed size with the bits of all fingerprints set; stray hits cost time, never a result."""
     bits = codes.where("least is not null").select(F.shiftrightunsigned("code", 64 - _FILTER_BITS).alias("bit")).distinct()
 
@@ -195,20 +218,20 @@ def _filter(codes: DataFrame) -> np.ndarray:
     table = np.zeros((1 << (_FILTER_BITS - _PART_BITS), 1 << (_PART_BITS - 3)), np.uint8)
     for row in bits.groupBy(F.shiftright("bit", _PART_BITS)).applyInPandas(pack, "part int, bits binary").collect():
         table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return table.ravel()
+    return BitTable(table.tobytes())
 
 
-def _first_filter(found: DataFrame) -> np.ndarray:
+def _first_filter(found: DataFrame) -> BitTable:
     """A bit table with the bits of all fingerprints and their smallest values set."""
     table = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
     for row in found.where("least is null").select("code", "bits").toLocalIterator():
         table[row["code"] : row["code"] + len(row["bits"])] |= np.frombuffer(row["bits"], np.uint8)
-    return table
+    return BitTable(table.tobytes())
 
 
-def _in(table: np.ndarray, codes: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+def _in(table: BitTable, codes: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
     bit = codes >> np.uint64(64 - _FILTER_BITS) if values is None else _first_bit(codes, values)
-    return (table[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1
+    return (table.bits[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,7 +245,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("id"), F.xxhash64(text).alias("code"),
                         F.col(text).cast("binary").alias("text")).where(F.octet_length(text) >= LENGTH)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = partitions_for(spark, total, 32 << 20)
+    shards = partitions_for(spark, total, 2 * _PORTION)
     in_several = spark.sparkContext.broadcast(_filter(_shared(texts, lambda r, ids: [(0, r.anchor, ids[r.text])], shards, code_bytes=4)))
 
     def runs_and_anchors(r: Runs, ids: np.ndarray):
@@ -251,9 +274,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     first = wholes.unionByName(parts).where("least is not null").select(F.col("code").alias("_seen"), "least")
 
     def places(batches):
-        for batch in batches:
+        for batch in _portions(batches):
             ids, codes = batch["id"].to_numpy(), batch["code"].to_numpy()
-            for r in runs([t or b"" for t in batch["text"]]):
+            for r in runs(batch["text"].tolist()):
                 text, start, windows = r.each_window(to_split(r, ids))
                 again = _in(in_parts.value, windows)
                 near = _in(in_several.value, r.anchor) & _in(copied.value, r.whole)
