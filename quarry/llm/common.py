@@ -14,24 +14,29 @@ from quarry.session import run_path
 #: Characters that separate words: ASCII blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 _REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, batch_bytes: int | None = None) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 
     The reread table has no lineage, so a lost executor never repeats the work
     behind it, it is computed once however often it is used, and its file size
     lets the planner choose the join strategy.  Its shuffle files go as soon as it is
-    written, so the disks hold those of one step at a time.
+    written, so the disks hold those of one step at a time.  ``batch_bytes`` bounds the
+    batches that Python functions get meanwhile; by default the session's setting does.
     """
     spark = df.sparkSession
     path = run_path(spark, "llm", name)
-    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
-    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    meanwhile = {_REMOVE_SHUFFLES: "true"} | ({_BATCH_BYTES: str(batch_bytes)} if batch_bytes else {})
+    before = {key: spark.conf.get(key) for key in meanwhile}
+    for key, value in meanwhile.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(_REMOVE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -189,7 +189,7 @@ def _shared(texts: DataFrame, entries, shards: int, kinds: int = 1, code_bytes:
         return pd.concat([out.astype({"least": "Int64"}), bits.astype({"least": "Int64"})]).assign(kind=part["kind"].iloc[0])[["kind", "code", "least", "bits"]]
 
     sent = texts.select("id", "text").mapInPandas(arrays, "kind int, shard int, codes binary, least binary, several binary")
-    return staged(sent.groupBy("kind", "shard").applyInPandas(merge, "kind int, code long, least long, bits binary"), "shared")
+    return staged(sent.groupBy("kind", "shard").applyInPandas(merge, "kind int, code long, least long, bits binary"), "shared", _PORTION)
 
 
 class BitTable:
@@ -286,7 +286,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                                     "seen": np.r_[r.whole[near], windows[again]].view(np.int64)})
 
     placed = texts.mapInPandas(places, "id long, code long, start long, stop long, seen long")
-    return placed.join(first, F.col("seen") == F.col("_seen")).where("least < id").select("id", "code", "start", "stop")
+    return staged(placed.join(first, F.col("seen") == F.col("_seen")).where("least < id").select("id", "code", "start", "stop"),
+                  "repeats", _PORTION)
 
 
 def _merged(ranges) -> list[tuple[int, int]]:
@@ -307,21 +308,19 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spans = repeated_spans(docs, key, text).groupBy(F.col("id").alias("_id"), F.col("code").alias("_code")).agg(
         F.collect_set(F.struct("start", "stop")).alias("_ranges"))
 
-    def cut(batches):
-        for batch in batches:
-            spans, rest = [], []
-            for t, ranges in zip(batch["_text"], batch["_ranges"], strict=True):
-                data, merged = t or b"", _merged(ranges if ranges is not None else [])
-                kept = [0, *(x for span in merged for x in span), len(data)]
-                spans.append([{"start": a, "stop": b} for a, b in merged])
-                rest.append(b"".join(data[a:b] for a, b in zip(kept[::2], kept[1::2], strict=True)))
-            yield batch.drop(columns=["_text", "_ranges"]).assign(_spans=spans, _rest=rest)
+    @F.pandas_udf("_spans array<struct<start: long, stop: long>>, _rest binary")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+        spans, rest = [], []
+        for t, ranges in zip(texts, found, strict=True):
+            data, merged = t or b"", _merged(ranges if ranges is not None else [])
+            kept = [0, *(x for span in merged for x in span), len(data)]
+            spans.append([{"start": a, "stop": b} for a, b in merged])
+            rest.append(b"".join(data[a:b] for a, b in zip(kept[::2], kept[1::2], strict=True)))
+        return pd.DataFrame({"_spans": spans, "_rest": rest})
 
     own = docs.withColumn("_own", F.coalesce(F.col(key).cast("long"), F.lit(_LAST))).withColumn("_hash", F.xxhash64(text))
     joined = own.join(spans, (F.col("_own") == F.col("_id")) & (F.col("_hash") == F.col("_code")), "left")
-    kept = joined.select(*docs.columns, F.col(text).cast("binary").alias("_text"), "_ranges")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return kept.mapInPandas(cut, f"{fields}, _spans array<struct<start: long, stop: long>>, _rest binary")
+    return joined.withColumn("_cut", cut(F.col(text).cast("binary"), "_ranges")).select(*docs.columns, "_cut._spans", "_cut._rest")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
