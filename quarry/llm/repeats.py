@@ -92,7 +92,8 @@ def runs(texts: list[bytes]) -> Iterator[Runs]:
         inside = start + base + LENGTH <= ends[text + 1]
         start, stop, text = start[inside], stop[inside], text[inside]
         whole = _mix(windows[start] * _BY[7] + windows[stop - 1] * _BY[8] + (stop - start).astype(np.uint64))
-        yield Runs(text, start + base - ends[text], stop - start, anchors[at[start]], whole, start, windows)
+        # Least hashes crowd near zero; mixed again they spread evenly over the shards.
+        yield Runs(text, start + base - ends[text], stop - start, _mix(anchors[at[start]]), whole, start, windows)
 
 
 def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
