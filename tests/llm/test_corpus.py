@@ -118,6 +118,17 @@ def test_shared_passages_are_cut_from_later_documents(corpus):
     assert passages.drop_repeated_passages(empty(corpus)).count() == 0
 
 
+def test_passage_of_common_lines_is_found_where_they_stand_together(spark):
+    rng = random.Random(8)
+    lines = [words(rng, 30) for _ in range(3)]
+    texts = [words(rng, 50) + " " + x + " " + words(rng, 50) for x in lines] + [words(rng, 20) + " " + " ".join(lines) + " " + words(rng, 30) for _ in range(2)]
+    short = [words(rng, 14) for _ in range(3)]
+    texts += [words(rng, 30) + " " + " ".join(x) + " " + words(rng, 30) for x in (short[:2], short[1:], short, short)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.id, r.first_id, r.start, r.stop) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(4, 3, 20, 110), (8, 7, 30, 72)}
+
+
 def test_packing_places_every_token_once(corpus):
     rows = packing.pack(corpus, sizes=(128, 256, 512)).collect()
     bins = {}
