@@ -129,6 +129,25 @@ def test_passage_of_common_lines_is_found_where_they_stand_together(spark):
     assert found == {(4, 3, 20, 110), (8, 7, 30, 72)}
 
 
+def test_passages_with_several_changed_words_are_found_whole(spark):
+    rng = random.Random(9)
+    rows, planted = [], {}
+    for k in range(60):
+        passage = words(rng, 50 + k // 2).split()
+        changed = list(passage)
+        places = [15, 45] if k == 0 else range(rng.randrange(5, 12), len(passage) - 4, 12)
+        for at in reversed(places):
+            changed[at : at + 1] = [[f"new{at}"], [], [passage[at], f"new{at}"]][0 if k == 0 else rng.randrange(3)]
+        rows += [(k, words(rng, 30) + " " + " ".join(passage) + " " + words(rng, 30)), (100 + k, words(rng, 60) + " " + " ".join(changed) + " " + words(rng, 60))]
+        planted[100 + k, k] = (60, 60 + len(changed))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {}
+    for r in passages.repeated_passages(docs).collect():
+        found.setdefault((r.id, r.first_id), []).append((r.start, r.stop))
+    assert found.keys() == planted.keys()
+    assert all(any(abs(a - x) <= 1 and abs(b - y) <= 1 for x, y in found[key]) for key, (a, b) in planted.items())
+
+
 def test_packing_places_every_token_once(corpus):
     rows = packing.pack(corpus, sizes=(128, 256, 512)).collect()
     bins = {}
