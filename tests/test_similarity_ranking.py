@@ -96,3 +96,15 @@ def test_cell_search_finds_most_neighbours(spark):
     assert max(abs(found[x] - exact[x]) for x in shared) < 1e-9
     assert neighbours_approx(vectors.limit(0), 5).count() == 0
     assert neighbours_approx(vectors.limit(1), 5).count() == 0
+
+
+def test_session_settings_come_from_the_whole_ranges(spark, tiny_dir):
+    from quarry.plans import listens
+
+    every = listens.session_settings(1000)
+    assert len({tuple(x.values()) for x in every}) == len(every) == 10 * 18 * 2
+    assert listens.session_settings(20) == listens.session_settings(20) != listens.session_settings(20, seed=1)
+    rows = listens.session_model_tuning(spark, tiny_dir, trials=3).collect()
+    assert len({(r.window, r.min_count, r.vector_size) for r in rows}) == 3 and sum(r.is_best for r in rows) == 1
+    split = spark.createDataFrame([("u", ["a", "b"], ["c"])], "user_id string, train array<string>, test array<string>")
+    assert listens.tune_session_model(split, [{"window": 1, "min_count": 3, "size": 64}]).first().hit_rate == 0
