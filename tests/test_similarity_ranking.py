@@ -68,13 +68,13 @@ def test_candidate_recommender_recall_and_exact_scores(spark, sf_dir):
 
     t = spark.read.parquet(f"{sf_dir}/titles.parquet")
     exact = T.content_recommend(t, 10)
-    approx = T.content_recommend_approx(t, 10, exact_budget=0, max_df=20)
+    approx = T.content_recommend_approx(t, 10)
     e = exact.groupBy("title_id").agg(F.collect_set("rec_id").alias("e"))
     a = approx.groupBy("title_id").agg(F.collect_set("rec_id").alias("a"))
     recall = e.join(a, "title_id", "left").select(
         (F.size(F.array_intersect("e", F.coalesce("a", F.array().cast("array<string>")))) / F.size("e")).alias("r")
     ).agg(F.avg("r")).first()[0]
-    assert recall >= 0.9
+    assert recall == 1
     joined = approx.join(exact.select("title_id", "rec_id", F.col("score").alias("s2")), ["title_id", "rec_id"])
     assert joined.where(F.abs(F.col("score") - F.col("s2")) > 1e-9).count() == 0
 
