@@ -6,9 +6,9 @@ Not every suffix is needed.  Each window of ``LENGTH`` bytes has an anchor, its
 with the least hash; neighbouring windows share it, and equal windows have the same one.
 So neighbouring windows with one anchor travel as one entry.
 
-Every batch of documents brings its sorted array.  An index keeps arrays in levels,
-scans a new one against them and merges levels of like size, so each entry is moved only
-a logarithmic number of times.
+Every batch of documents brings its sorted array.  An index keeps arrays in levels and
+merges those of like size, so each entry is moved only a logarithmic number of times.
+Repeats are read off once all levels are joined; the index ends with its task.
 """
 
 from __future__ import annotations
