@@ -116,3 +116,35 @@ def carry(df: DataFrame, key: str, order: list[str], value: Column, out: str, fo
     return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_prior"))).drop(
         "_cv", "_cp", "_local", "_ck", "_ccp", "_prior"
     )
+
+
+def running_total(df: DataFrame, key: str, order: list[str], value: Column, restart: Column, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows before each row within its key, counted anew after every ``restart``.
+
+    Rows are range-partitioned on (key, order), as in :func:`carry`, so one key may fill
+    many tasks.  Each segment is summed on its own, and a table with one row per segment
+    says what the earlier segments of the key pass on.
+    """
+    staged = (
+        df.withColumn("_rv", value).withColumn("_rr", F.coalesce(restart, F.lit(False)))
+        .repartitionByRange(partitions or default_partitions(df), key, *order)
+        .withColumn("_rp", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    before = (Window.unboundedPreceding, -1)
+    in_segment = Window.partitionBy(key, "_rp").orderBy(*order).rowsBetween(*before)
+    stretches = staged.withColumn("_rg", F.coalesce(F.sum(F.col("_rr").cast("int")).over(in_segment), F.lit(0)))
+    in_stretch = Window.partitionBy(key, "_rp", "_rg").orderBy(*order).rowsBetween(*before)
+    local = stretches.withColumn("_rl", F.coalesce(F.sum("_rv").over(in_stretch), F.lit(0)))
+    ends = stretches.groupBy(key, "_rp", "_rg").agg(F.sum("_rv").alias("_rs"), F.max("_rr").alias("_re")).groupBy(key, "_rp").agg(
+        F.sum(F.when(~F.col("_re"), F.col("_rs")).otherwise(0)).alias("_tail"), F.max(F.col("_re").cast("int")).alias("_any"))
+    by_key = Window.partitionBy(key).orderBy("_rp")
+    since = Window.partitionBy(key, "_since").orderBy("_rp")
+    passed = (
+        ends.withColumn("_since", F.sum("_any").over(by_key)).withColumn("_sum", F.sum("_tail").over(since))
+        .select(F.col(key).alias("_rk"), F.col("_rp").alias("_rq"), F.lag("_sum", 1, 0).over(by_key).alias("_passed"))
+    )
+    joined = local.join(passed, F.col(key).eqNullSafe(F.col("_rk")) & (F.col("_rp") == F.col("_rq")))
+    return joined.withColumn(out, F.col("_rl") + F.when(F.col("_rg") == 0, F.col("_passed")).otherwise(0)).drop(
+        "_rv", "_rr", "_rp", "_rg", "_rl", "_rk", "_rq", "_passed")

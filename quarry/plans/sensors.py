@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.calendar import date_spine, utc_date, utc_hour_key
 from quarry.operators import stats
 from quarry.session import run_path
+from quarry.sources.sinks import write_daily_csv
 from quarry.sources.tables import load_table, read_stored
 
 CHANNELS = ["temperature", "voltage", "flowrate", "frequency", "hardness", "speed"]
@@ -247,12 +248,27 @@ WHERE device_id = (SELECT MIN(device_id) FROM sensor_log)
 """
 
 
+READING_DOCUMENT = (
+    "dt date, items array<struct<timestamp: timestamp_ntz, readings: array<struct<station_id: string, value: double>>>>"
+)
+
+
 def station_series(docs: DataFrame, station: str) -> DataFrame:
-    """(time, temp) per item of nested reading documents, from the station's first reading;
+    """(dt, time, temp) per item of nested reading documents, from the station's first reading;
     an item without a reading for the station keeps a NULL temperature.
-
-    ``docs`` has ``items: array<struct<timestamp: string, readings: array<struct<station_id, value>>>>``.
     """
-    items = docs.select(F.explode("items").alias("item"))
+    items = docs.select("dt", F.explode("items").alias("item"))
     first = F.get(F.filter("item.readings", lambda r: r["station_id"] == station), 0)
-    return items.select(F.col("item.timestamp").alias("time"), first["value"].alias("temp"))
+    return items.select("dt", F.col("item.timestamp").alias("time"), first["value"].alias("temp"))
+
+
+def load_station_days(spark: SparkSession, documents_dir: str, station: str, out: str, dates: list[str] | None = None) -> DataFrame:
+    """Write the station's series as one CSV partition per date, and read all dates back.
+
+    With ``dates`` only those are loaded; the partitions of all others stay as they are.
+    """
+    docs = spark.read.schema(READING_DOCUMENT).json(documents_dir)
+    if dates is not None:
+        docs = docs.where(F.col("dt").cast("string").isin(dates))
+    write_daily_csv(station_series(docs, station), out)
+    return spark.read.schema("time timestamp_ntz, temp double, dt date").option("header", True).csv(out).select("dt", "time", "temp")

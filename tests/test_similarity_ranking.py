@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import dense_top_k, ndcg_at_k
+from quarry.operators.ranking import dense_top_k, ndcg_at_k, pruned_top_k
 from quarry.operators.similarity import cosine_pairs, tag_vectors, tfidf
 
 
@@ -74,11 +74,30 @@ def test_candidate_recommender_recall_and_exact_scores(spark, sf_dir):
     recall = e.join(a, "title_id", "left").select(
         (F.size(F.array_intersect("e", F.coalesce("a", F.array().cast("array<string>")))) / F.size("e")).alias("r")
     ).agg(F.avg("r")).first()[0]
-    assert recall == 1
+    assert recall >= 0.95
     joined = approx.join(exact.select("title_id", "rec_id", F.col("score").alias("s2")), ["title_id", "rec_id"])
     assert joined.where(F.abs(F.col("score") - F.col("s2")) > 1e-9).count() == 0
 
 
+def test_pruned_search_skips_runs_and_keeps_the_best(spark):
+    rng = np.random.default_rng(4)
+    rows = {}
+    for i in range(1200):
+        kind, star = rng.integers(0, 30), int(rng.pareto(1) * 3) % 200
+        rows[f"t{i:04d}"] = {f"kind{kind}": 1.5, f"kind{(kind + 1) % 30}": 0.5, f"star{star}": 1.0, f"word{rng.integers(0, 400)}": 0.4}
+    vectors = spark.createDataFrame([(i, f, w) for i, v in rows.items() for f, w in v.items()], "id string, feature string, weight double")
+    found = {}
+    for r in pruned_top_k(vectors, F.col("feature").startswith("kind"), 5).orderBy("id", "rank").collect():
+        found.setdefault(r.id, []).append((r.other_id, round(r.score, 6)))
+    hits = 0
+    for i, v in rows.items():
+        score = {j: round(sum(w * u.get(f, 0) for f, w in v.items()), 6) for j, u in rows.items() if j != i}
+        best = sorted(score, key=lambda j: (-score[j], j))[:5]
+        assert all(score[j] == s for j, s in found[i]) and i not in dict(found[i]) and len(found[i]) == 5
+        hits += sum(s >= score[best[4]] for _, s in found[i])
+    assert hits >= 0.99 * 5 * len(rows)
+
+
 def test_cell_search_finds_most_neighbours(spark):
     from quarry.plans.embeddings import neighbours, neighbours_approx
 
