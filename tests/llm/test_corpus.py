@@ -148,6 +148,19 @@ def test_passages_with_several_changed_words_are_found_whole(spark):
     assert all(any(abs(a - x) <= 1 and abs(b - y) <= 1 for x, y in found[key]) for key, (a, b) in planted.items())
 
 
+def test_passages_go_on_as_far_as_both_texts_do(spark):
+    rng = random.Random(10)
+    lines = [words(rng, 15) for _ in range(40)]
+    shared = " ".join(lines)
+    changed = shared.split()
+    changed[70] = changed[530] = "changed"
+    # Every line but one stands in an earlier text, so seeds link only a few words of the long passage.
+    texts = [words(rng, 30) + " " + x + " " + words(rng, 30) for i, x in enumerate(lines) if i != 20]
+    texts += [words(rng, 900) + " " + shared + " " + words(rng, 900), words(rng, 900) + " " + " ".join(changed) + " " + words(rng, 900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.id, r.first_id, r.start, r.stop) for r in passages.repeated_passages(docs).collect()} == {(40, 39, 900, 1500)}
+
+
 def test_packing_places_every_token_once(corpus):
     rows = packing.pack(corpus, sizes=(128, 256, 512)).collect()
     bins = {}
