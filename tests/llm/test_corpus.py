@@ -161,6 +161,18 @@ def test_passages_go_on_as_far_as_both_texts_do(spark):
     assert {(r.id, r.first_id, r.start, r.stop) for r in passages.repeated_passages(docs).collect()} == {(40, 39, 900, 1500)}
 
 
+def test_a_passage_that_repeats_itself_is_one_row(spark):
+    rng = random.Random(8)
+    before, after = words(rng, 30), words(rng, 30)
+    # Made up for the test: one word over and over, and a line over and over, longer in the first text.
+    line = words(rng, 9)
+    rows = [(1, " ".join(["la"] * 300)), (2, " ".join([before, *["la"] * 200, after])),
+            (3, " ".join([line] * 40)), (4, " ".join([after, *[line] * 20, before]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.id, r.first_id, r.start, r.stop) for r in passages.repeated_passages(docs).collect() if r.first_id in (1, 3)]
+    assert sorted(found) == [(2, 1, 30, 230), (4, 3, 30, 210)]
+
+
 def test_packing_places_every_token_once(corpus):
     rows = packing.pack(corpus, sizes=(128, 256, 512)).collect()
     bins = {}
