@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import dense_top_k, ndcg_at_k, pruned_top_k
+from quarry.operators.ranking import dense_top_k, ndcg_at_k, pruned_top_k, sparse_top_k
 from quarry.operators.similarity import cosine_pairs, tag_vectors, tfidf
 
 
@@ -127,3 +127,20 @@ def test_session_settings_come_from_the_whole_ranges(spark, tiny_dir):
     assert len({(r.window, r.min_count, r.vector_size) for r in rows}) == 3 and sum(r.is_best for r in rows) == 1
     split = spark.createDataFrame([("u", ["a", "b"], ["c"])], "user_id string, train array<string>, test array<string>")
     assert listens.tune_session_model(split, [{"window": 1, "min_count": 3, "size": 64}]).first().hit_rate == 0
+
+
+def test_exact_search_never_makes_a_row_of_each_pair(spark, capsys):
+    rng = np.random.default_rng(5)
+    rows = {f"t{i:03d}": {f"word{w}": float(rng.integers(1, 4)) for w in rng.integers(0, 900, 12)} for i in range(300)}
+    rows |= {"alone": {"unseen": 1.0}, "twin": rows["t007"]}
+    vectors = spark.createDataFrame([(i, f, w) for i, v in rows.items() for f, w in v.items()], "id string, feature string, weight double")
+    top = sparse_top_k(vectors, 4, block=64)
+    found = {}
+    for r in top.orderBy("id", "rank").collect():
+        found.setdefault(r.id, []).append((r["rank"], r.other_id, r.score))
+    for i, v in rows.items():
+        score = {j: sum(w * u.get(f, 0) for f, w in v.items()) for j, u in rows.items() if j != i}
+        best = sorted((j for j in score if score[j] > 0), key=lambda j: (-score[j], j))[:4]
+        assert found.get(i, []) == [(n, j, score[j]) for n, j in enumerate(best, 1)]
+    top.explain()
+    assert "Join" not in capsys.readouterr().out
