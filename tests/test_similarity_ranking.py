@@ -144,3 +144,14 @@ def test_exact_search_never_makes_a_row_of_each_pair(spark, capsys):
         assert found.get(i, []) == [(n, j, score[j]) for n, j in enumerate(best, 1)]
     top.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_export_builds_its_lists_before_the_single_writer(spark, tiny_dir, monkeypatch, capsys):
+    from quarry.plans import titles
+
+    written, write = [], titles.write_csv
+    monkeypatch.setattr(titles, "write_csv", lambda rows, *args, **kwargs: written.append(rows) or write(rows, *args, **kwargs))
+    lists = titles.recommendation_export(spark, tiny_dir)
+    assert len(lists.inputFiles()) == 1 and lists.count() > 0
+    written[0].explain()
+    assert "Coalesce 1" not in capsys.readouterr().out
