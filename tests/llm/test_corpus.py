@@ -110,6 +110,14 @@ def test_byte_repeats_match_brute_force(corpus):
     assert repeats.without_repeats(empty(corpus)).count() == 0
 
 
+def test_a_copied_text_is_one_repeated_range(spark):
+    # Made-up text: numbers in a row, so that no part of it stands twice.
+    text = " ".join(str(n) for n in range(1000, 1400))
+    docs = spark.createDataFrame([(1, text), (2, "before it " + text), (3, text)], "doc_id long, text string")
+    spans = sorted((r.id, r.start, r.stop) for r in repeats.repeated_spans(docs).collect())
+    assert spans == [(2, 10, 10 + len(text)), (3, 0, len(text))]
+
+
 def test_shared_passages_are_cut_from_later_documents(corpus):
     found = {(r.id, r.first_id): r for r in passages.repeated_passages(corpus).collect()}
     assert found[5, 4].start == 0 and found[5, 4].stop == 60 and found[3, 1].similarity > 0.95 and (2, 1) in found
