@@ -118,6 +118,17 @@ def test_a_copied_text_is_one_repeated_range(spark):
     assert spans == [(2, 10, 10 + len(text)), (3, 0, len(text))]
 
 
+def test_repeated_strings_are_not_joined_one_by_one(spark, monkeypatch):
+    # Made-up text: numbers in a row, so that no part of it stands twice.
+    text = " ".join(str(n) for n in range(1000, 1400))
+    docs = spark.createDataFrame([(1, text), (2, text[:700] + " other " + text[700:]), (3, text[:700])], "doc_id long, text string")
+    plans, staged = [], repeats.staged
+    monkeypatch.setattr(repeats, "staged", lambda df, *more: plans.append(df._jdf.queryExecution().toString()) or staged(df, *more))
+    spans = sorted((r.id, r.start, r.stop) for r in repeats.repeated_spans(docs).collect())
+    assert spans == [(2, 0, 700), (2, 706, 7 + len(text)), (3, 0, 700)]
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_shared_passages_are_cut_from_later_documents(corpus):
     found = {(r.id, r.first_id): r for r in passages.repeated_passages(corpus).collect()}
     assert found[5, 4].start == 0 and found[5, 4].stop == 60 and found[3, 1].similarity > 0.95 and (2, 1) in found
